@@ -16,7 +16,7 @@ exactly the encoding the model was trained on.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, StandardScaler, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +65,24 @@ def prepare_rows(
     return keyed_split(cleaned, train_fraction, seed)
 
 
-def feature_stages(labels: dict[str, list[str]], encoding: str) -> list:
+def fit_feature_indexer(train: DataFrame, encoding: str) -> StringIndexerModel:
+    """Fit the categorical feature dictionaries of ``encoding`` on training rows.
+
+    One distributed counting pass over all categorical columns; values are
+    ordered by count (descending) then value, NULL is not counted, and NULL
+    or unseen values map to the extra bucket at scoring time. This is the
+    same order as :func:`flowsentry.operators.dictionaries.fit_dictionaries`.
+    """
+    cats = categorical_features(encoding)
+    return StringIndexer(
+        inputCols=cats,
+        outputCols=[f"{c}__idx" for c in cats],
+        handleInvalid="keep",
+        stringOrderType="frequencyDesc",
+    ).fit(train.select(*cats))
+
+
+def feature_stages(indexer: StringIndexerModel, encoding: str) -> list:
     """Fill, index and assemble stages producing ``features_unscaled``."""
     cats = categorical_features(encoding)
     nums = numeric_features(encoding)
@@ -73,26 +90,19 @@ def feature_stages(labels: dict[str, list[str]], encoding: str) -> list:
     if nums:
         fills = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), 0D) AS `{c}__num`" for c in nums)
         stages.append(SQLTransformer(statement=f"SELECT *, {fills} FROM __THIS__"))
-    stages.append(
-        StringIndexerModel.from_arrays_of_labels(
-            [labels[c] for c in cats],
-            inputCols=cats,
-            outputCols=[f"{c}__idx" for c in cats],
-            handleInvalid="keep",
-        )
-    )
+    stages.append(indexer)
     inputs = [f"{c}__idx" if c in cats else f"{c}__num" for c in FEATURE_FIELDS]
     stages.append(VectorAssembler(inputCols=inputs, outputCol=RAW_FEATURES_COL, handleInvalid="keep"))
     return stages
 
 
-def fit_encoder(train: DataFrame, labels: dict[str, list[str]], encoding: str, scale: bool = False) -> PipelineModel:
-    """Encoder for ``encoding``; with ``scale``, a standard scaler fitted on ``train``.
+def fit_encoder(train: DataFrame, encoding: str, scale: bool = False) -> PipelineModel:
+    """Encoder for ``encoding`` fitted on ``train``; with ``scale``, plus a standard scaler.
 
     The scaler centres each position on its training mean and divides by the
     sample standard deviation; a constant feature scales to 0.
     """
-    stages = feature_stages(labels, encoding)
+    stages = feature_stages(fit_feature_indexer(train, encoding), encoding)
     if scale:
         unscaled = PipelineModel(stages).transform(train)
         scaler = StandardScaler(
@@ -114,14 +124,18 @@ def fitted_dictionaries(rows: DataFrame, encoding: str) -> DataFrame:
     return dicts.fit_dictionaries(rows.filter(F.col("part") == "train"), dictionary_columns(encoding))
 
 
+def target_labels(dictionary_table: DataFrame, column: str = TARGET) -> list[str]:
+    """Values of one (small) target dictionary in index order."""
+    return dicts.collect_labels(dictionary_table, [column])[column]
+
+
 def encode_table(rows: DataFrame, dictionary_table: DataFrame, encoding: str, key: str = "flow_id") -> DataFrame:
     """``key, part, features (array), target, label_idx`` for every row, with its encoder."""
-    cols = dictionary_columns(encoding)
-    labels = dicts.collect_labels(dictionary_table, cols)
-    encoder = PipelineModel(feature_stages(labels, encoding))
+    train = rows.filter(F.col("part") == "train")
+    encoder = PipelineModel(feature_stages(fit_feature_indexer(train, encoding), encoding))
     indexed = encoder.transform(rows)
-    indexed = target_indexer(labels[TARGET]).transform(indexed)
-    indexed = target_indexer(labels[BINARY_TARGET], BINARY_TARGET, "label_idx").transform(indexed)
+    indexed = target_indexer(target_labels(dictionary_table)).transform(indexed)
+    indexed = target_indexer(target_labels(dictionary_table, BINARY_TARGET), BINARY_TARGET, "label_idx").transform(indexed)
     return indexed.select(
         key,
         "part",

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.functions.labels import binary_truth, class_name
-from flowsentry.operators import dictionaries as dicts
 from flowsentry.operators import encoding as enc
 from flowsentry.operators.bundle import BINARY, MULTICLASS, ONE_VS_REST, DetectorBundle, family_class_names
 from flowsentry.schema import FEATURE_FIELDS, TARGET
@@ -85,7 +84,6 @@ def train_detector(
 
     if dictionary_table is None:
         dictionary_table = enc.fitted_dictionaries(rows, encoding).persist(StorageLevel.MEMORY_AND_DISK)
-    labels = dicts.collect_labels(dictionary_table, enc.dictionary_columns(encoding))
     bins_info = enc.max_bins(dictionary_table, encoding)
     bins = max(bins_info["max_bins"], DEFAULT_BINS) if encoding == enc.MIXED else bins_info["max_bins"]
     bins = params.pop("maxBins", bins)
@@ -96,11 +94,12 @@ def train_detector(
         class_values, class_names = ["0", "1"], ["benign", "attack"]
         n_classes = 2
     else:
-        labelled = enc.target_indexer(labels[TARGET]).transform(train)
-        class_values, class_names = family_class_names(labels[TARGET])
+        labels = enc.target_labels(dictionary_table)
+        labelled = enc.target_indexer(labels).transform(train)
+        class_values, class_names = family_class_names(labels)
         n_classes = len(class_values)
 
-    encoder = enc.fit_encoder(labelled, labels, encoding, scale=scale)
+    encoder = enc.fit_encoder(labelled, encoding, scale=scale)
     encoded = encoder.transform(labelled).select(enc.FEATURES_COL, enc.TARGET_COL).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         est = _estimator(estimator, n_classes, bins, params)

@@ -219,9 +219,7 @@ def feature_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training mean and sample standard deviation of each mixed-encoding feature."""
     rows = _mixed_rows(spark, data_dir)
     train = rows.filter(F.col("part") == "train")
-    table = enc.fitted_dictionaries(rows, enc.MIXED)
-    labels = dicts.collect_labels(table, enc.dictionary_columns(enc.MIXED))
-    scaler = enc.fit_encoder(train, labels, enc.MIXED, scale=True).stages[-1]
+    scaler = enc.fit_encoder(train, enc.MIXED, scale=True).stages[-1]
     mean, std = scaler.mean.toArray().tolist(), scaler.std.toArray().tolist()
     return spark.createDataFrame(
         [(i, FEATURE_FIELDS[i], float(mean[i]), float(std[i])) for i in range(len(FEATURE_FIELDS))],
@@ -240,7 +238,7 @@ def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     theta = model.theta.toArray().tolist()
     rows = training_rows(spark, data_dir, enc.MIXED, None)
     train = rows.filter(F.col("part") == "train")
-    labels = dicts.collect_labels(bundle.dictionaries, [TARGET])[TARGET]
+    labels = enc.target_labels(bundle.dictionaries)
     counts = (
         enc.target_indexer(labels).transform(train).groupBy(enc.TARGET_COL).agg(F.count(F.lit(1)).alias("n_c")).collect()
     )
