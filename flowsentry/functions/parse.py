@@ -14,7 +14,7 @@ codegen; each field yields a value column and a validity column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
@@ -101,3 +101,69 @@ def all_ok(checks: list[tuple[str, Column]]) -> Column:
     for _, ok in checks[1:]:
         cond = cond & ok
     return cond
+
+
+def _blank(raw: Column, profile: str) -> Column:
+    """A missing field: NULL, or (wide) blank after trimming spaces."""
+    if profile == "wide":
+        return raw.isNull() | (F.trim(raw) == "")
+    return raw.isNull()
+
+
+def judge_fields(df: DataFrame, keys: list[str], profile: str = "wide") -> DataFrame:
+    """Typed fields plus ``_bad``: the first field (schema order) that fails to parse.
+
+    Each field is parsed once: the typed values and the raw text of the
+    numeric fields are produced together by ``inline`` (so later filters
+    cannot re-run the parsers), and a field fails exactly when its typed
+    value is NULL although its text is not missing. Raw texts stay
+    available as ``raw__<field>``.
+    """
+    values, checks = parse_fields(profile)
+    numeric = [name for name, _ in checks]
+    packed = F.struct(*values, *[F.col(c).alias(f"raw__{c}") for c in numeric])
+    typed = df.select(*keys, F.inline(F.array(packed)))
+    bad = None
+    for c in numeric:
+        fails = F.col(c).isNull() & ~_blank(F.col(f"raw__{c}"), profile)
+        bad = F.when(fails, F.lit(c)) if bad is None else bad.when(fails, F.lit(c))
+    return typed.withColumn("_bad", bad if bad is not None else F.lit(None).cast("string"))
+
+
+def parsed_rows(df: DataFrame, keys: list[str], profile: str = "wide") -> DataFrame:
+    """Rows whose every field parses: the keys and the 49 typed fields."""
+    judged = judge_fields(df, keys, profile)
+    return judged.filter(F.col("_bad").isNull()).select(*keys, *FLOW_FIELDS)
+
+
+def failed_rows(df: DataFrame, keys: list[str], profile: str = "wide") -> DataFrame:
+    """Rows with a field that does not parse: keys, ``bad_column`` and its raw ``bad_text``."""
+    judged = judge_fields(df, keys, profile).filter(F.col("_bad").isNotNull())
+    _, checks = parse_fields(profile)
+    text = None
+    for name, _ in checks:
+        cond = F.col("_bad") == name
+        text = F.when(cond, F.col(f"raw__{name}")) if text is None else text.when(cond, F.col(f"raw__{name}"))
+    return judged.select(*keys, F.col("_bad").alias("bad_column"), text.alias("bad_text"))
+
+
+def profile_ok_flags(df: DataFrame, keys: list[str], profiles: tuple[str, ...]) -> DataFrame:
+    """Keys plus ``ok_<profile>``: whether every field parses, for several profiles in one pass."""
+    packed, flags = [], {}
+    raw_needed = set()
+    for profile in profiles:
+        values, checks = parse_fields(profile)
+        by_name = dict(zip(FLOW_FIELDS, values))
+        for name, _ in checks:
+            packed.append(by_name[name].alias(f"{profile}__{name}"))
+            raw_needed.add(name)
+        flags[profile] = [name for name, _ in checks]
+    packed += [F.col(c).alias(f"raw__{c}") for c in FLOW_FIELDS if c in raw_needed]
+    typed = df.select(*keys, F.inline(F.array(F.struct(*packed))))
+    outs = []
+    for profile, names in flags.items():
+        ok = F.lit(True)
+        for c in names:
+            ok = ok & (F.col(f"{profile}__{c}").isNotNull() | _blank(F.col(f"raw__{c}"), profile))
+        outs.append(ok.alias(f"ok_{profile}"))
+    return typed.select(*keys, *outs)

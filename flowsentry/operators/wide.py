@@ -5,31 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsentry.functions.parse import first_failure, parse_fields
-from flowsentry.sources.csv_lines import keep_parsed
+from flowsentry.functions.parse import failed_rows, parsed_rows
 from flowsentry.schema import FLOW_FIELDS
 
 
 def parse_flows(flows: DataFrame, profile: str = "wide", key: str = "flow_id") -> DataFrame:
     """Typed flows that parse under ``profile``; text fields are left unchanged."""
-    values, checks = parse_fields(profile)
-    return keep_parsed(flows, [key], values, checks)
+    return parsed_rows(flows, [key], profile)
 
 
 def flow_record_rejects(flows: DataFrame, profile: str = "wide", key: str = "flow_id") -> DataFrame:
     """Records the profile rejects: the first failing field and its raw text."""
-    _, checks = parse_fields(profile)
-    bad = flows.select(key, *FLOW_FIELDS, first_failure(checks).alias("bad_column")).filter(
-        F.col("bad_column").isNotNull()
-    )
-    pick = None
-    for c in FLOW_FIELDS:
-        cond = F.col("bad_column") == c
-        pick = F.when(cond, F.col(c)) if pick is None else pick.when(cond, F.col(c))
-    return bad.select(
+    return failed_rows(flows, [key], profile).select(
         F.col(key).alias("record_id"),
         F.lit("bad_value").alias("reason"),
         "bad_column",
-        pick.alias("bad_text"),
+        "bad_text",
         F.lit(len(FLOW_FIELDS)).alias("n_fields"),
     )

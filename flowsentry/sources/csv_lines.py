@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsentry.functions.parse import all_ok, first_failure, parse_fields
+from flowsentry.functions.parse import failed_rows, parsed_rows, profile_ok_flags
 from flowsentry.schema import FLOW_FIELDS, csv_header, flow_schema
 
 N_FIELDS = len(FLOW_FIELDS)
@@ -66,20 +66,7 @@ def scan_csv_lines(lines: DataFrame, profile: str = "raw") -> DataFrame:
     reads), so the kept set does not depend on column pruning.
     Returns ``file_name, line_no`` and the 49 typed fields.
     """
-    fields = split_fields(lines)
-    values, checks = parse_fields(profile)
-    return keep_parsed(fields, ["file_name", "line_no"], values, checks)
-
-
-def keep_parsed(fields: DataFrame, keys: list[str], values: list[Column], checks: list[tuple[str, Column]]) -> DataFrame:
-    """Typed rows whose every field parses.
-
-    Validity is one column (the first failing field, NULL when none) rather
-    than a conjunction of per-field predicates, which keeps the optimizer's
-    constraint inference small on these wide records.
-    """
-    judged = fields.select(*keys, *values, first_failure(checks).alias("_bad"))
-    return judged.filter(F.col("_bad").isNull()).drop("_bad")
+    return parsed_rows(split_fields(lines), ["file_name", "line_no"], profile)
 
 
 def csv_line_rejects(lines: DataFrame, profile: str = "wide") -> DataFrame:
@@ -96,29 +83,16 @@ def csv_line_rejects(lines: DataFrame, profile: str = "wide") -> DataFrame:
         F.lit(None).cast("string").alias("bad_text"),
         F.col("n_fields"),
     )
-    fields = split_fields(lines)
-    _, checks = parse_fields(profile)
-    failing = fields.select("line_id", *FLOW_FIELDS, first_failure(checks).alias("bad_column")).filter(
-        F.col("bad_column").isNotNull()
-    )
-    value_bad = failing.select(
+    value_bad = failed_rows(split_fields(lines), ["line_id"], profile).select(
         F.col("line_id").alias("record_id"),
         F.lit("bad_value").alias("reason"),
-        F.col("bad_column"),
-        _pick_field(F.col("bad_column")).alias("bad_text"),
+        "bad_column",
+        "bad_text",
         F.lit(N_FIELDS).alias("n_fields"),
     )
     return count_bad.unionByName(value_bad)
 
 
-def _pick_field(name: Column) -> Column:
-    """Raw text of the field whose name is in ``name``."""
-    out = None
-    for c in FLOW_FIELDS:
-        out = F.when(name == c, F.col(c)) if out is None else out.when(name == c, F.col(c))
-    return out
-
-
 def csv_file_summary(lines: DataFrame) -> DataFrame:
     """Per file: lines read, records kept under each profile, rejects, header check.
 
@@ -128,24 +102,24 @@ def csv_file_summary(lines: DataFrame) -> DataFrame:
     classified = classify_lines(lines)
     parsed = F.from_csv(F.col("line"), flow_schema("raw").simpleString(), CSV_READ_OPTIONS)
     splittable = F.col("is_data") & (F.col("n_fields") == N_FIELDS)
+    # Lines that cannot be split get an all-NULL record; their profile flags are ignored.
     rec = classified.select(
-        "file_name", "is_header", "is_data", "line",
-        splittable.alias("ok_raw"),
-        F.when(splittable, parsed).alias("_rec"),
-    ).select("*", *[F.col(f"_rec.{c}").alias(c) for c in FLOW_FIELDS])
-    flags = {}
+        "file_name", "is_header", "is_data", splittable.alias("ok_raw"),
+        (F.col("is_header") & (F.col("line") == F.lit(csv_header()))).alias("header_match"),
+        F.inline(F.array(F.when(splittable, parsed))),
+    )
+    keys = ["file_name", "is_header", "is_data", "ok_raw", "header_match"]
+    per_line = profile_ok_flags(rec, keys, ("int", "mixed", "wide"))
     for profile in ("int", "mixed", "wide"):
-        _, checks = parse_fields(profile)
-        flags[profile] = F.col("ok_raw") & all_ok(checks)
-    header_ok = F.max(F.when(F.col("is_header"), F.col("line") == F.lit(csv_header())))
-    return rec.groupBy("file_name").agg(
+        per_line = per_line.withColumn(f"ok_{profile}", F.col("ok_raw") & F.col(f"ok_{profile}"))
+    return per_line.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("is_data"), 1)).alias("n_data"),
         F.count(F.when(F.col("ok_raw"), 1)).alias("kept_raw"),
-        F.count(F.when(flags["int"], 1)).alias("kept_int"),
-        F.count(F.when(flags["mixed"], 1)).alias("kept_mixed"),
-        F.count(F.when(flags["wide"], 1)).alias("kept_wide"),
-        header_ok.alias("header_ok"),
+        F.count(F.when(F.col("ok_int"), 1)).alias("kept_int"),
+        F.count(F.when(F.col("ok_mixed"), 1)).alias("kept_mixed"),
+        F.count(F.when(F.col("ok_wide"), 1)).alias("kept_wide"),
+        F.max(F.when(F.col("is_header"), F.col("header_match"))).alias("header_ok"),
     ).select(
         "file_name", "n_lines", "n_data", "kept_raw", "kept_int", "kept_mixed", "kept_wide",
         (F.col("n_data") - F.col("kept_wide")).alias("n_rejected"),
@@ -168,6 +142,5 @@ def read_flow_csv(spark, path: str, profile: str = "raw", header: bool = True) -
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .csv(path)
     )
-    ok = raw.filter(F.col("_corrupt_record").isNull())
-    values, checks = parse_fields(profile)
-    return ok.filter(all_ok(checks)).select(*values)
+    ok = raw.filter(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
+    return parsed_rows(ok, [], profile)
