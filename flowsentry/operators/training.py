@@ -43,6 +43,35 @@ class TrainedDetector:
     model: object
 
 
+# Training rows per partition below which a learner's passes are dominated
+# by merging per-partition statistics rather than by scanning: tree
+# learners merge large histograms (bins x classes x features), the
+# perceptron and naive Bayes small gradient or count vectors.
+ROWS_PER_PARTITION = {"tree": 100_000, "other": 10_000}
+TREE_LEARNERS = ("decision_tree", "random_forest", "gbt_binary", "gbt_one_vs_rest")
+
+
+def right_size(encoded: DataFrame, rows_per_partition: int) -> DataFrame:
+    """Persist the encoded training rows in partitions of a useful size.
+
+    MLlib's learners pass over their input many times and merge one
+    statistics array per partition in every pass; small inputs spread over
+    many partitions spend their time merging. The rows are counted once
+    (materializing the cache) and coalesced, without a shuffle, to about
+    one partition per ``rows_per_partition`` rows; large inputs keep their
+    partitioning.
+    """
+    cached = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.count()
+    target = max(1, -(-n // rows_per_partition))
+    if target >= cached.rdd.getNumPartitions():
+        return cached
+    fewer = cached.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
+    fewer.count()
+    cached.unpersist()
+    return fewer
+
+
 def _estimator(kind: str, n_classes: int, bins: int, params: dict):
     common = {"labelCol": enc.TARGET_COL, "featuresCol": enc.FEATURES_COL}
     if kind == "decision_tree":
@@ -100,7 +129,8 @@ def train_detector(
         n_classes = len(class_values)
 
     encoder = enc.fit_encoder(labelled, encoding, scale=scale)
-    encoded = encoder.transform(labelled).select(enc.FEATURES_COL, enc.TARGET_COL).persist(StorageLevel.MEMORY_AND_DISK)
+    per_partition = ROWS_PER_PARTITION["tree" if estimator in TREE_LEARNERS else "other"]
+    encoded = right_size(encoder.transform(labelled).select(enc.FEATURES_COL, enc.TARGET_COL), per_partition)
     try:
         est = _estimator(estimator, n_classes, bins, params)
         if estimator == "gbt_one_vs_rest":

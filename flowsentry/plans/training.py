@@ -86,14 +86,19 @@ def ensure_trained(spark: SparkSession, data_dir: str, job: str, retrain: bool =
     marker = f"{base}/_complete"
     if not retrain and not params and _exists(spark, marker):
         return base
-    rows = training_rows(spark, data_dir, encoding, sample, f"{base}/quarantine")
-    trained = training.train_detector(rows, estimator, encoding, scale=scale, params=params)
-    trained.bundle.save(f"{base}/bundle", overwrite=True)
-    training.holdout_predictions(trained).write.mode("overwrite").parquet(f"{base}/holdout")
-    holdout = spark.read.parquet(f"{base}/holdout")
-    holdout_metrics(holdout, job).write.mode("overwrite").parquet(f"{base}/holdout_metrics")
-    spark.createDataFrame([(job,)], "job string").coalesce(1).write.mode("overwrite").json(marker)
-    trained.dictionaries.unpersist()
+    # The sampled, typed rows feed the dictionaries, the encoder, the learner
+    # and the holdout scoring: parse them once and keep them for the run.
+    rows = training_rows(spark, data_dir, encoding, sample, f"{base}/quarantine").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        trained = training.train_detector(rows, estimator, encoding, scale=scale, params=params)
+        trained.bundle.save(f"{base}/bundle", overwrite=True)
+        training.holdout_predictions(trained).write.mode("overwrite").parquet(f"{base}/holdout")
+        holdout = spark.read.parquet(f"{base}/holdout")
+        holdout_metrics(holdout, job).write.mode("overwrite").parquet(f"{base}/holdout_metrics")
+        spark.createDataFrame([(job,)], "job string").coalesce(1).write.mode("overwrite").json(marker)
+        trained.dictionaries.unpersist()
+    finally:
+        rows.unpersist()
     return base
 
 

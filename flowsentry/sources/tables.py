@@ -14,9 +14,24 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Give a scan at least the cluster's parallelism.
+
+    A table stored as very few row groups scans in very few tasks, which
+    leaves the per-row parsing of text flows to one or two cores. When the
+    scan has fewer partitions than the default parallelism, rows are dealt
+    round-robin to that many partitions; large inputs, already split into
+    many tasks, pass through untouched (no extra shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table; Parquet keeps its declared schema (nothing is inferred)."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread_small_input(spark.read.parquet(table_path(data_dir, name)))
 
 
 def flow_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,11 @@ from flowsentry.streaming.sources import message_log_stream
 
 
 def test_resume_from_checkpoint_keeps_each_message_once(spark, sf001):
-    out = streams.resume_stream_from_checkpoint(spark, sf001, restarts=2)
-    batch = streams.decode_flow_messages(spark, sf001)
-    assert out.count() == batch.count()
-    assert out.select("topic", "partition", "offset").distinct().count() == out.count()
-    assert out.exceptAll(batch.select(*out.columns)).count() == 0
+    out = streams.resume_stream_from_checkpoint(spark, sf001, restarts=2).collect()
+    batch = streams.decode_flow_messages(spark, sf001).collect()
+    assert len(out) == len(batch)
+    assert len({(r["topic"], r["partition"], r["offset"]) for r in out}) == len(out)
+    assert sorted(map(tuple, out), key=str) == sorted(map(tuple, batch), key=str)
 
 
 def test_resume_across_new_files(spark, sf001):
