@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.operators.broadcast import bounded_broadcast
+from flowsentry.session import shared_dir
 
 
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -31,8 +32,9 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 def rank_within_column(counts: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add ``idx``: the 0-based position of each value in its column's order.
 
-    The counts are range-partitioned on (column, count desc, value), so each
-    task holds a contiguous slice of the global order; positions inside a
+    The counts are range-partitioned on (column, count desc, value) and
+    checkpointed, so each slice is a fixed, contiguous part of the global
+    order; positions inside a
     slice come from a window over that slice only, and each slice's offset
     within its column from a small table of slice sizes (at most
     partitions x columns rows, broadcast). No column's values ever need to
@@ -41,7 +43,11 @@ def rank_within_column(counts: DataFrame, partitions: int | None = None) -> Data
     spark = counts.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("column_name"), F.desc("n"), F.asc("value")]
-    sliced = counts.repartitionByRange(n_parts, *order).withColumn("_slice", F.spark_partition_id())
+    # Slice ids depend on the sampled range bounds and on how the shuffle is
+    # read, so they are fixed once with a reliable checkpoint (in the shared
+    # work folder) before the positions and the slice sizes both use them.
+    shared_dir(spark)
+    sliced = counts.repartitionByRange(n_parts, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
     local = sliced.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_slice", "column_name").orderBy(F.desc("n"), F.asc("value"))) - 1
     )

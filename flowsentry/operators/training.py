@@ -51,7 +51,7 @@ ROWS_PER_PARTITION = {"tree": 100_000, "other": 10_000}
 TREE_LEARNERS = ("decision_tree", "random_forest", "gbt_binary", "gbt_one_vs_rest")
 
 
-def right_size(encoded: DataFrame, rows_per_partition: int) -> DataFrame:
+def right_size(encoded: DataFrame, rows_per_partition: int) -> tuple[DataFrame, int]:
     """Persist the encoded training rows in partitions of a useful size.
 
     MLlib's learners pass over their input many times and merge one
@@ -65,11 +65,36 @@ def right_size(encoded: DataFrame, rows_per_partition: int) -> DataFrame:
     n = cached.count()
     target = max(1, -(-n // rows_per_partition))
     if target >= cached.rdd.getNumPartitions():
-        return cached
+        return cached, n
     fewer = cached.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
     fewer.count()
     cached.unpersist()
-    return fewer
+    return fewer, n
+
+
+def demote_wide_categories(encoded: DataFrame, n_rows: int, column: str = enc.FEATURES_COL) -> DataFrame:
+    """Treat categorical features with more values than training rows as ordered numbers.
+
+    Spark's tree learners cannot split a categorical feature whose number of
+    values (dictionary size plus the unknown bucket) exceeds the number of
+    training rows; a near-unique field in a small sample can reach that.
+    Such features keep their dictionary index but lose the categorical
+    marking in the vector's attribute metadata, so the learner splits them
+    as ordered values (by frequency rank). Other features are unchanged.
+    """
+    meta = dict(encoded.schema[column].metadata)
+    attrs = meta.get("ml_attr", {}).get("attrs", {})
+    nominal = attrs.get("nominal", [])
+    too_wide = [a for a in nominal if len(a.get("vals", [])) > n_rows]
+    if not too_wide:
+        return encoded
+    attrs["nominal"] = [a for a in nominal if len(a.get("vals", [])) <= n_rows]
+    attrs["numeric"] = sorted(
+        attrs.get("numeric", []) + [{"idx": a["idx"], "name": a["name"]} for a in too_wide], key=lambda a: a["idx"]
+    )
+    if not attrs["nominal"]:
+        del attrs["nominal"]
+    return encoded.withMetadata(column, meta)
 
 
 def _estimator(kind: str, n_classes: int, bins: int, params: dict):
@@ -130,7 +155,9 @@ def train_detector(
 
     encoder = enc.fit_encoder(labelled, encoding, scale=scale)
     per_partition = ROWS_PER_PARTITION["tree" if estimator in TREE_LEARNERS else "other"]
-    encoded = right_size(encoder.transform(labelled).select(enc.FEATURES_COL, enc.TARGET_COL), per_partition)
+    encoded, n_rows = right_size(encoder.transform(labelled).select(enc.FEATURES_COL, enc.TARGET_COL), per_partition)
+    if estimator in TREE_LEARNERS:
+        encoded = demote_wide_categories(encoded, n_rows)
     try:
         est = _estimator(estimator, n_classes, bins, params)
         if estimator == "gbt_one_vs_rest":

@@ -30,22 +30,42 @@ def csv_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.csv_file_summary(tables.flow_csv_lines(spark, data_dir))
 
 
-def ingest_flow_csv(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+def ingest_flow_csv(lines: DataFrame, table_path: str, quarantine_path: str, staging_path: str) -> DataFrame:
     """Load CSV lines into a typed flow table partitioned by flow day, plus a quarantine.
 
-    The table is partitioned by ``flow_day`` and ``file_name`` and written
-    with dynamic partition overwrite, so loading a file again replaces that
-    file's rows instead of adding copies. Lines the wide profile rejects go
-    to ``quarantine_path`` with their reason. Returns the table as stored.
+    Reloading a file replaces its rows: the day partitions the load touches
+    are rebuilt from their stored rows of other files plus the new rows,
+    staged under ``staging_path`` (a fresh folder) and written back with
+    dynamic partition overwrite, so untouched days are never rewritten and
+    no (file_name, line_no) is stored twice. Lines the wide profile rejects
+    go to ``quarantine_path`` (partitioned by file) with their reason.
+    Returns the table as stored.
     """
     spark = lines.sparkSession
     typed = csv_lines.scan_csv_lines(lines, "wide")
     day = F.date_from_unix_date(F.floor(F.col("stime") / 86400).cast("int"))
-    out = typed.withColumn("flow_day", day)
+    new = typed.withColumn("flow_day", day)
+    loaded_files = lines.select("file_name").distinct()
+    try:
+        stored = spark.read.parquet(table_path)
+    except Exception:
+        stored = None
+    if stored is not None:
+        # Days and files of one load are bounded lists (one entry per day or file).
+        days = [r[0] for r in new.select("flow_day").distinct().collect()]
+        in_days = F.col("flow_day").isin([d for d in days if d is not None])
+        if None in days:
+            in_days = in_days | F.col("flow_day").isNull()
+        touched = stored.filter(in_days)
+        kept = touched.join(F.broadcast(loaded_files), "file_name", "left_anti")
+        merged = kept.select(*new.columns).unionByName(new.select(*new.columns))
+    else:
+        merged = new
+    merged.write.mode("overwrite").partitionBy("flow_day").parquet(staging_path)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        out.write.mode("overwrite").partitionBy("flow_day", "file_name").parquet(table_path)
+        spark.read.parquet(staging_path).write.mode("overwrite").partitionBy("flow_day").parquet(table_path)
         rejects = csv_lines.csv_line_rejects(lines, "wide").join(
             lines.select(F.col("line_id").alias("record_id"), "file_name", "line_no"), "record_id"
         )
@@ -66,4 +86,6 @@ def read_flow_table(spark: SparkSession, table_path: str) -> DataFrame:
 def ingest_csv_to_flow_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the CSV lines of ``data_dir`` into a fresh typed table under the shared folder."""
     base = fresh_dir(spark, "flow_table")
-    return ingest_flow_csv(tables.flow_csv_lines(spark, data_dir), f"{base}/flows", f"{base}/quarantine")
+    return ingest_flow_csv(
+        tables.flow_csv_lines(spark, data_dir), f"{base}/flows", f"{base}/quarantine", f"{base}/staging-1"
+    )

@@ -30,6 +30,21 @@ def test_distributed_rank_equals_window_rank(spark):
     assert sorted(ranked.select("column_name", "value", "idx").collect()) == sorted(expect.collect())
 
 
+def test_dictionary_indexes_have_no_gaps(spark, sf001):
+    rows = training.training_rows(spark, sf001, enc.ALL_CATEGORICAL, 0.65)
+    table = enc.fitted_dictionaries(rows, enc.ALL_CATEGORICAL)
+    stats = table.groupBy("column_name").agg(
+        F.count("*").alias("size"), F.min("idx").alias("lo"), F.max("idx").alias("hi"), F.countDistinct("idx").alias("k")
+    ).collect()
+    assert len(stats) == 49
+    for r in stats:
+        assert r["lo"] == 0 and r["hi"] == r["size"] - 1 and r["k"] == r["size"], r["column_name"]
+    indexer = enc.fit_feature_indexer(rows.filter("part = 'train'"), enc.ALL_CATEGORICAL)
+    sizes = {r["column_name"]: r["size"] for r in stats}
+    for col, labels in zip(enc.categorical_features(enc.ALL_CATEGORICAL), indexer.labelsArray):
+        assert len(labels) == sizes[col], col
+
+
 def test_indexer_labels_equal_dictionary_table(spark, sf0001):
     rows = training.training_rows(spark, sf0001, enc.MIXED, None)
     table = enc.fitted_dictionaries(rows, enc.MIXED)
