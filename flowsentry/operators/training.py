@@ -43,26 +43,28 @@ class TrainedDetector:
     model: object
 
 
-# Training rows per partition below which a learner's passes are dominated
-# by merging per-partition statistics rather than by scanning: tree
-# learners merge large histograms (bins x classes x features), the
-# perceptron and naive Bayes small gradient or count vectors.
-ROWS_PER_PARTITION = {"tree": 100_000, "other": 10_000}
+# Training rows per partition below which the perceptron's and naive
+# Bayes' passes are dominated by merging per-partition vectors rather than
+# by computing them. Tree learners keep their partitioning: their
+# per-row histogram work is heavy enough to use every core.
+ROWS_PER_PARTITION = 10_000
 TREE_LEARNERS = ("decision_tree", "random_forest", "gbt_binary", "gbt_one_vs_rest")
 
 
-def right_size(encoded: DataFrame, rows_per_partition: int) -> tuple[DataFrame, int]:
+def right_size(encoded: DataFrame, rows_per_partition: int | None) -> tuple[DataFrame, int]:
     """Persist the encoded training rows in partitions of a useful size.
 
     MLlib's learners pass over their input many times and merge one
     statistics array per partition in every pass; small inputs spread over
     many partitions spend their time merging. The rows are counted once
-    (materializing the cache) and coalesced, without a shuffle, to about
-    one partition per ``rows_per_partition`` rows; large inputs keep their
-    partitioning.
+    (materializing the cache) and, when ``rows_per_partition`` is given,
+    coalesced without a shuffle to about one partition per that many rows;
+    large inputs keep their partitioning. Returns the rows and their count.
     """
     cached = encoded.persist(StorageLevel.MEMORY_AND_DISK)
     n = cached.count()
+    if rows_per_partition is None:
+        return cached, n
     target = max(1, -(-n // rows_per_partition))
     if target >= cached.rdd.getNumPartitions():
         return cached, n
@@ -154,7 +156,7 @@ def train_detector(
         n_classes = len(class_values)
 
     encoder = enc.fit_encoder(labelled, encoding, scale=scale)
-    per_partition = ROWS_PER_PARTITION["tree" if estimator in TREE_LEARNERS else "other"]
+    per_partition = None if estimator in TREE_LEARNERS else ROWS_PER_PARTITION
     encoded, n_rows = right_size(encoder.transform(labelled).select(enc.FEATURES_COL, enc.TARGET_COL), per_partition)
     if estimator in TREE_LEARNERS:
         encoded = demote_wide_categories(encoded, n_rows)

@@ -67,3 +67,29 @@ def test_hourly_counts_equal_batch_count(spark, sf001):
     ).filter(F.col("w").isNotNull()).groupBy("w", "family").count()
     expect = {(r["w"], r["family"]): r["count"] for r in expect_df.collect()}
     assert got == expect
+
+
+def test_stream_verdicts_equal_batch_scoring(spark, sf0001):
+    from flowsentry.functions.parse import parse_fields
+    from flowsentry.plans import training
+
+    streamed = {(r["partition"], r["offset"]): r["prediction"] for r in streams.score_stream_verdicts(spark, sf0001).collect()}
+    scorable = msg.scorable_messages(msg.judge_messages(tables.flow_messages(spark, sf0001)))
+    values, _ = parse_fields("wide")
+    bundle = training.load_bundle(spark, sf0001, "mlp_mixed")
+    batch = bundle.predict(scorable.select("partition", "offset", *values), keep=["partition", "offset"])
+    expect = {(r["partition"], r["offset"]): r["predicted"] for r in batch.collect()}
+    assert streamed == expect
+
+
+def test_document_store_holds_first_message_per_id(spark, sf0001):
+    docs = {r["doc_id"]: r for r in streams.detect_stream_document_store(spark, sf0001).collect()}
+    ids = {r["doc_id"]: r for r in streams.message_stable_ids(spark, sf0001).collect()}
+    assert set(docs) == set(ids)
+    decoded = {(r["partition"], r["offset"]): r for r in streams.decode_flow_messages(spark, sf0001).collect()}
+    for doc_id, d in docs.items():
+        first = decoded[(ids[doc_id]["partition"], ids[doc_id]["offset"])]
+        for c in ["attack_cat", "srcip", "sport", "dstip", "dsport", "proto", "ct_flw_http_mthd"]:
+            assert d[c] == first[c]
+    filled = streams.detect_stream_search_index(spark, sf0001).collect()
+    assert len(filled) == len(docs) and all(v is not None for r in filled for v in r)
