@@ -116,3 +116,18 @@ def partition_bulk_writer(client_factory, write_rows, batch_size: int = 1000):
         first_per_id(batch).foreachPartition(send_partition)
 
     return write
+
+
+def publish_to_kafka(messages: DataFrame, brokers: str, topic: str) -> None:
+    """Write keyless messages (a ``value`` column) to a Kafka topic from the executors.
+
+    Each task produces its own rows in bulk; nothing passes through the
+    driver. Needs the ``spark-sql-kafka`` package on the classpath.
+    """
+    (
+        messages.select("value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", brokers)
+        .option("topic", topic)
+        .save()
+    )

@@ -93,3 +93,39 @@ def test_document_store_holds_first_message_per_id(spark, sf0001):
             assert d[c] == first[c]
     filled = streams.detect_stream_search_index(spark, sf0001).collect()
     assert len(filled) == len(docs) and all(v is not None for r in filled for v in r)
+
+
+def test_partition_bulk_writer_sends_each_document_once(spark):
+    import json
+
+    from flowsentry.streaming.sinks import partition_bulk_writer
+
+    folder = tempfile.mkdtemp(prefix="bulk-")
+
+    class FileClient:
+        """A stand-in document client made up for the test: appends JSON lines to a file."""
+
+        def __init__(self):
+            import uuid
+
+            self.handle = open(os.path.join(folder, f"{uuid.uuid4().hex}.jsonl"), "a")
+
+        def close(self):
+            self.handle.close()
+
+    def factory():
+        return FileClient()
+
+    def write_rows(client, rows):
+        for r in rows:
+            client.handle.write(json.dumps(r) + "\n")
+
+    batch = spark.createDataFrame(
+        [(f"d{i % 50}", i % 4, i, f"v{i}") for i in range(200)], "doc_id string, partition int, offset bigint, v string"
+    ).repartition(5)
+    partition_bulk_writer(factory, write_rows, batch_size=7)(batch, 0)
+    docs = []
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name)) as fh:
+            docs += [json.loads(line) for line in fh]
+    assert sorted(d["doc_id"] for d in docs) == sorted(f"d{i}" for i in range(50))
