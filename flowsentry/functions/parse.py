@@ -36,13 +36,11 @@ def wide_parse(col: Column | str, kind: T.DataType) -> tuple[Column, Column]:
         return raw, F.lit(True)
     t = F.trim(raw)
     blank = raw.isNull() | (t == "")
-    if isinstance(kind, T.LongType):
-        cast = F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
-        ok = blank | cast.isNotNull()
-        return F.when(blank, F.lit(None).cast("bigint")).otherwise(cast), ok
-    cast = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    ok = blank | cast.isNotNull()
-    return F.when(blank, F.lit(None).cast("double")).otherwise(cast), ok
+    # A blank field matches neither pattern, so its value is NULL as well.
+    pattern = INTEGER_PATTERN if isinstance(kind, T.LongType) else DECIMAL_PATTERN
+    target = "bigint" if isinstance(kind, T.LongType) else "double"
+    value = F.when(t.rlike(pattern), t.try_cast(target))
+    return value, blank | value.isNotNull()
 
 
 def strict_parse(col: Column | str, kind: T.DataType) -> tuple[Column, Column]:
