@@ -23,10 +23,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     round-robin to that many partitions; large inputs, already split into
     many tasks, pass through untouched (no extra shuffle).
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (e.g. remote clients) keep the scan as is.
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
