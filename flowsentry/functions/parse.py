@@ -81,26 +81,6 @@ def parse_fields(profile: str, fields: list[str] | None = None) -> tuple[list[Co
     return values, checks
 
 
-def first_failure(checks: list[tuple[str, Column]]) -> Column:
-    """Name of the first field (schema order) whose check fails, else NULL."""
-    if not checks:
-        return F.lit(None).cast("string")
-    out = None
-    for name, ok in checks:
-        out = (F.when(~ok, F.lit(name)) if out is None else out.when(~ok, F.lit(name)))
-    return out
-
-
-def all_ok(checks: list[tuple[str, Column]]) -> Column:
-    """True when every field check passes."""
-    if not checks:
-        return F.lit(True)
-    cond = checks[0][1]
-    for _, ok in checks[1:]:
-        cond = cond & ok
-    return cond
-
-
 def _blank(raw: Column, profile: str) -> Column:
     """A missing field: NULL, or (wide) blank after trimming spaces."""
     if profile == "wide":

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flowsentry.functions.labels import class_name, clean_attack_cat
 from flowsentry.schema import FLOW_FIELDS, NUMERIC_FIELDS, TARGET
@@ -169,8 +168,3 @@ def feature_profile(typed: DataFrame, columns: list[str] | None = None) -> DataF
         "min_value",
         "max_value",
     )
-
-
-def numeric_columns(df: DataFrame) -> list[str]:
-    """Names of numeric columns of a DataFrame, in order."""
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]

@@ -57,3 +57,23 @@ def test_flow_json_round_trips_through_decoding(spark, sf001):
     diff = back.exceptAll(flows.select("flow_id", *FLOW_FIELDS))
     assert diff.count() == 0
     assert encoded.filter(F.col("json").contains(":null")).count() == 0
+
+
+def test_replay_writes_one_message_per_sampled_flow(spark, sf0001):
+    from flowsentry.plans import flows as flow_jobs
+    from flowsentry.plans import streams
+
+    written = streams.replay_flows_to_topic(spark, sf0001, fraction=0.2).collect()
+    sampled = flow_jobs.keyed_sample_rows(spark, sf0001, fraction=0.2).count()
+    assert len(written) == sampled > 0
+    assert {r["topic"] for r in written} == {"flows-live"}
+    assert all(json.loads(r["value"]) for r in written)
+
+
+def test_latest_offsets_subscription_sees_nothing_old(spark, sf0001):
+    from flowsentry.plans import streams
+
+    assert streams.subscribe_from_latest_offsets(spark, sf0001).count() == 0
+    assert streams.subscribe_flow_topic(spark, sf0001).count() == tables.flow_messages(spark, sf0001).filter(
+        F.col("topic") == "flows-live"
+    ).count()
