@@ -35,7 +35,8 @@ def ingest_flow_csv(lines: DataFrame, table_path: str, quarantine_path: str, sta
 
     Reloading a file replaces its rows: the day partitions the load touches
     are rebuilt from their stored rows of other files plus the new rows,
-    staged under ``staging_path`` (a fresh folder) and written back with
+    staged under ``staging_path`` (a new folder; an existing one is an
+    error, nothing there is replaced) and written back with
     dynamic partition overwrite, so untouched days are never rewritten and
     no (file_name, line_no) is stored twice. Lines the wide profile rejects
     go to ``quarantine_path`` (partitioned by file) with their reason.
@@ -61,7 +62,7 @@ def ingest_flow_csv(lines: DataFrame, table_path: str, quarantine_path: str, sta
         merged = kept.select(*new.columns).unionByName(new.select(*new.columns))
     else:
         merged = new
-    merged.write.mode("overwrite").partitionBy("flow_day").parquet(staging_path)
+    merged.write.partitionBy("flow_day").parquet(staging_path)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
