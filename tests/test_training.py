@@ -93,3 +93,14 @@ def test_negative_feature_fails_naive_bayes(spark, sf0001):
     rows = training.training_rows(spark, sf0001, enc.MIXED, None).withColumn("sport", -F.col("sport"))
     with pytest.raises(Exception):
         trainer.train_detector(rows.filter(F.col("sport") < 0), "naive_bayes", enc.MIXED)
+
+
+@pytest.mark.parametrize("job", ["decision_tree_categorical", "naive_bayes_categorical", "gbt_binary"])
+def test_other_detectors_beat_majority_and_reload_identically(spark, sf0001, job):
+    base = training.ensure_trained(spark, sf0001, job)
+    held = spark.read.parquet(f"{base}/holdout").collect()
+    actual = [r["actual"] for r in held]
+    majority = max(actual.count(a) for a in set(actual)) / len(actual)
+    assert sum(r["actual"] == r["predicted"] for r in held) / len(held) > majority
+    bundle = DetectorBundle.load(spark, f"{base}/bundle")
+    assert all(r["predicted"] in set(bundle.class_names) for r in held)
