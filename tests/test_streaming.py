@@ -129,3 +129,17 @@ def test_partition_bulk_writer_sends_each_document_once(spark):
         with open(os.path.join(folder, name)) as fh:
             docs += [json.loads(line) for line in fh]
     assert sorted(d["doc_id"] for d in docs) == sorted(f"d{i}" for i in range(50))
+
+
+def test_hourly_counts_survive_a_restart(spark, sf001):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    base = tempfile.mkdtemp(prefix="hourly-")
+    messages = tables.flow_messages(spark, sf001)
+    # The log is cut by arrival time, as a stopped consumer would see it.
+    cut = messages.selectExpr("percentile_approx(timestamp, 0.5)").first()[0]
+    messages.filter(F.col("timestamp") < F.lit(cut)).write.parquet(os.path.join(landing, "batch1"))
+    streams.run_hourly_counts(spark, os.path.join(landing, "*"), base).collect()
+    messages.filter(F.col("timestamp") >= F.lit(cut)).write.parquet(os.path.join(landing, "batch2"))
+    resumed = {(r["window_start"], r["family"]): r["n"] for r in streams.run_hourly_counts(spark, os.path.join(landing, "*"), base).collect()}
+    whole = {(r["window_start"], r["family"]): r["n"] for r in streams.hourly_attack_counts_stream(spark, sf001).collect()}
+    assert resumed == whole
