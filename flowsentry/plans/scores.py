@@ -43,7 +43,8 @@ def confusion_matrix_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     Column names are the class names seen in the long table (a bounded list,
     one entry per class), ordered by name; absent pairs are 0.
     """
-    long = confusion_matrix(spark, data_dir).cache()
+    long = confusion_matrix(spark, data_dir)
+    # Class names are a bounded list (one per class seen).
     names = sorted(r[0] for r in long.select("predicted").union(long.select("actual")).distinct().collect())
     dense = long.groupBy("model", "actual").pivot("predicted", names).agg(F.sum("n"))
     return dense.na.fill(0, subset=names).orderBy("model", "actual")
