@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsentry.sources.tables import read_if_there
 from flowsentry.schema import BENIGN
 
 MULTICLASS = "multiclass"
@@ -81,10 +82,7 @@ class DetectorBundle:
         """Read a bundle written by :meth:`save`."""
         meta = spark.read.schema("kind string, encoding string, n_models int").json(f"{path}/meta").first()
         classes = sorted(spark.read.parquet(f"{path}/classes").collect(), key=lambda r: r["class_index"])
-        try:
-            dictionaries = spark.read.parquet(f"{path}/dictionaries")
-        except Exception:
-            dictionaries = None
+        dictionaries = read_if_there(spark, f"{path}/dictionaries")
         return cls(
             pipeline=PipelineModel.load(f"{path}/pipeline"),
             class_values=[r["class_value"] for r in classes],

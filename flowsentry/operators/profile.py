@@ -62,28 +62,16 @@ def top_targeted_destinations(flows: DataFrame, k: int = 5) -> DataFrame:
     ).select("family", F.col("rank").cast("int"), "dstip", "n")
 
 
-def approx_distinct_sources_per_class(flows: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_sources_per_class(flows: DataFrame, log_size: int = 14) -> DataFrame:
     """Per class: exact flow count and a sketch estimate of distinct sources.
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) estimates the
-    distinct source count. Classes whose estimate is under ``exact_below``
-    are recounted exactly, since a sketch may be off by one on tiny sets;
-    that recount only touches the rows of those small classes.
+    A theta sketch of up to ``2 ** log_size`` hashes is exact below that many
+    sources and within about one percent above, in one pass.
     """
     labelled = flows.select(class_name(clean_attack_cat(TARGET)).alias("class_name"), "srcip")
-    est = labelled.groupBy("class_name").agg(
+    return labelled.groupBy("class_name").agg(
         F.count(F.lit(1)).alias("n_flows"),
-        F.approx_count_distinct("srcip", rsd).alias("estimate"),
-    )
-    small = est.filter(F.col("estimate") < exact_below).select("class_name")
-    # At most one row per class: a bounded broadcast.
-    exact = (
-        labelled.join(F.broadcast(small), "class_name")
-        .groupBy("class_name")
-        .agg(F.countDistinct("srcip").alias("exact"))
-    )
-    return est.join(exact, "class_name", "left").select(
-        "class_name", "n_flows", F.coalesce("exact", "estimate").cast("bigint").alias("approx_sources")
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("srcip", log_size)), F.lit(0)).cast("bigint").alias("approx_sources"),
     )
 
 

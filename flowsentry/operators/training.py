@@ -43,59 +43,19 @@ class TrainedDetector:
     model: object
 
 
-# Training rows per partition below which the perceptron's and naive
-# Bayes' passes are dominated by merging per-partition vectors rather than
-# by computing them. Tree learners keep their partitioning: their
-# per-row histogram work is heavy enough to use every core.
-ROWS_PER_PARTITION = 10_000
 TREE_LEARNERS = ("decision_tree", "random_forest", "gbt_binary", "gbt_one_vs_rest")
 
 
-def right_size(encoded: DataFrame, rows_per_partition: int | None) -> tuple[DataFrame, int]:
-    """Persist the encoded training rows in partitions of a useful size.
+def drop_unused_bucket(encoded: DataFrame, n_rows: int, column: str = enc.FEATURES_COL) -> DataFrame:
+    """Leave out the bucket for missing values where no training row can be in it.
 
-    MLlib's learners pass over their input many times and merge one
-    statistics array per partition in every pass; small inputs spread over
-    many partitions spend their time merging. The rows are counted once
-    (materializing the cache) and, when ``rows_per_partition`` is given,
-    coalesced without a shuffle to about one partition per that many rows;
-    large inputs keep their partitioning. Returns the rows and their count.
-    """
-    cached = encoded.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.count()
-    if rows_per_partition is None:
-        return cached, n
-    target = max(1, -(-n // rows_per_partition))
-    if target >= cached.rdd.getNumPartitions():
-        return cached, n
-    fewer = cached.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
-    fewer.count()
-    cached.unpersist()
-    return fewer, n
-
-
-def demote_wide_categories(encoded: DataFrame, n_rows: int, column: str = enc.FEATURES_COL) -> DataFrame:
-    """Treat categorical features with more values than training rows as ordered numbers.
-
-    Spark's tree learners cannot split a categorical feature whose number of
-    values (dictionary size plus the unknown bucket) exceeds the number of
-    training rows; a near-unique field in a small sample can reach that.
-    Such features keep their dictionary index but lose the categorical
-    marking in the vector's attribute metadata, so the learner splits them
-    as ordered values (by frequency rank). Other features are unchanged.
+    Spark's tree learners refuse a category with more values than training
+    rows. Only a field with another value in every row has that many, and then
+    none is missing; it stays a category, like every other.
     """
     meta = dict(encoded.schema[column].metadata)
-    attrs = meta.get("ml_attr", {}).get("attrs", {})
-    nominal = attrs.get("nominal", [])
-    too_wide = [a for a in nominal if len(a.get("vals", [])) > n_rows]
-    if not too_wide:
-        return encoded
-    attrs["nominal"] = [a for a in nominal if len(a.get("vals", [])) <= n_rows]
-    attrs["numeric"] = sorted(
-        attrs.get("numeric", []) + [{"idx": a["idx"], "name": a["name"]} for a in too_wide], key=lambda a: a["idx"]
-    )
-    if not attrs["nominal"]:
-        del attrs["nominal"]
+    for attribute in meta.get("ml_attr", {}).get("attrs", {}).get("nominal", []):
+        attribute["vals"] = attribute.get("vals", [])[:n_rows]
     return encoded.withMetadata(column, meta)
 
 
@@ -156,11 +116,10 @@ def train_detector(
         n_classes = len(class_values)
 
     encoder = enc.fit_encoder(labelled, encoding, scale=scale)
-    per_partition = None if estimator in TREE_LEARNERS else ROWS_PER_PARTITION
-    encoded, n_rows = right_size(encoder.transform(labelled).select(enc.FEATURES_COL, enc.TARGET_COL), per_partition)
-    if estimator in TREE_LEARNERS:
-        encoded = demote_wide_categories(encoded, n_rows)
+    encoded = cached = encoder.transform(labelled).select(enc.FEATURES_COL, enc.TARGET_COL).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if estimator in TREE_LEARNERS:
+            encoded = drop_unused_bucket(cached, cached.count())
         est = _estimator(estimator, n_classes, bins, params)
         if estimator == "gbt_one_vs_rest":
             ovr = OneVsRest(
@@ -177,7 +136,7 @@ def train_detector(
             pipeline = PipelineModel(encoder.stages + [model])
             kind, n_models = (BINARY if binary else MULTICLASS), 0
     finally:
-        encoded.unpersist()
+        cached.unpersist()
     bundle = DetectorBundle(
         pipeline=pipeline,
         class_values=class_values,

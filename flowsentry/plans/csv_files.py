@@ -9,6 +9,9 @@ from flowsentry.schema import FLOW_FIELDS
 from flowsentry.session import fresh_dir
 from flowsentry.sources import csv_lines, tables
 
+# Files that one load writes for each flow day, at most.
+DAY_FILES = 8
+
 
 def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV lines read as 49 text fields: header skipped, padding kept, empty as NULL."""
@@ -30,63 +33,51 @@ def csv_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.csv_file_summary(tables.flow_csv_lines(spark, data_dir))
 
 
-def ingest_flow_csv(lines: DataFrame, table_path: str, quarantine_path: str, staging_path: str) -> DataFrame:
-    """Load CSV lines into a typed flow table partitioned by flow day, plus a quarantine.
+def ingest_flow_csv(lines: DataFrame, table_path: str) -> DataFrame:
+    """Load CSV lines into a typed flow table partitioned by flow day, with its rejects.
 
-    Reloading a file replaces its rows: the day partitions the load touches
-    are rebuilt from their stored rows of other files plus the new rows,
-    staged under ``staging_path`` (a new folder; an existing one is an
-    error, nothing there is replaced) and written back with
-    dynamic partition overwrite, so untouched days are never rewritten and
-    no (file_name, line_no) is stored twice. Lines the wide profile rejects
-    go to ``quarantine_path`` (partitioned by file) with their reason.
+    Every load gets a number and folders of its own under ``table_path``:
+    typed flows, rejected lines with their reason, and last a list of the
+    files it holds. Readers take each file's rows from its latest load only,
+    so a file loaded again replaces all its rows, on whatever days they lie,
+    and a load that failed midway is never seen. One load runs at a time.
     Returns the table as stored.
     """
     spark = lines.sparkSession
-    typed = csv_lines.scan_csv_lines(lines, "wide")
+    loads = tables.read_if_there(spark, f"{table_path}/loads")
+    number = 0 if loads is None else (loads.agg(F.max("load")).first()[0] or 0) + 1
     day = F.date_from_unix_date(F.floor(F.col("stime") / 86400).cast("int"))
-    new = typed.withColumn("flow_day", day)
-    loaded_files = lines.select("file_name").distinct()
-    try:
-        stored = spark.read.parquet(table_path)
-    except Exception:
-        stored = None
-    if stored is not None:
-        # Days and files of one load are bounded lists (one entry per day or file).
-        days = [r[0] for r in new.select("flow_day").distinct().collect()]
-        in_days = F.col("flow_day").isin([d for d in days if d is not None])
-        if None in days:
-            in_days = in_days | F.col("flow_day").isNull()
-        touched = stored.filter(in_days)
-        kept = touched.join(F.broadcast(loaded_files), "file_name", "left_anti")
-        merged = kept.select(*new.columns).unionByName(new.select(*new.columns))
-    else:
-        merged = new
-    merged.write.partitionBy("flow_day").parquet(staging_path)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(staging_path).write.mode("overwrite").partitionBy("flow_day").parquet(table_path)
-        rejects = csv_lines.csv_line_rejects(lines, "wide").join(
-            lines.select(F.col("line_id").alias("record_id"), "file_name", "line_no"), "record_id"
-        )
-        rejects.write.mode("overwrite").partitionBy("file_name").parquet(quarantine_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    typed = csv_lines.scan_csv_lines(lines, "wide").withColumn("flow_day", day)
+    # Rows of one day go to a few tasks, not to a file from every task.
+    spread = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(DAY_FILES))
+    typed.repartition("flow_day", spread).write.partitionBy("flow_day").parquet(f"{table_path}/flows/load={number}")
+    rejects = csv_lines.csv_line_rejects(lines, "wide").join(
+        lines.select(F.col("line_id").alias("record_id"), "file_name", "line_no"), "record_id"
+    )
+    rejects.write.parquet(f"{table_path}/rejects/load={number}")
+    files = lines.select("file_name").distinct().withColumn("load", F.lit(number))
+    files.write.mode("append").parquet(f"{table_path}/loads")
     return read_flow_table(spark, table_path)
 
 
+def _current(spark: SparkSession, table_path: str, part: str) -> DataFrame:
+    """Rows of ``part`` that come from the latest load of their file."""
+    latest = spark.read.parquet(f"{table_path}/loads").groupBy("file_name").agg(F.max("load").alias("load"))
+    return spark.read.parquet(f"{table_path}/{part}").join(latest, ["file_name", "load"])
+
+
 def read_flow_table(spark: SparkSession, table_path: str) -> DataFrame:
     """Read the typed flow table back in its documented column order."""
-    stored = spark.read.parquet(table_path)
-    return stored.select(
+    return _current(spark, table_path, "flows").select(
         "file_name", "line_no", *FLOW_FIELDS, F.col("flow_day").cast("date").alias("flow_day")
     )
 
 
+def read_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
+    """Lines that the latest load of each file rejected, with their reason."""
+    return _current(spark, table_path, "rejects").drop("load")
+
+
 def ingest_csv_to_flow_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the CSV lines of ``data_dir`` into a fresh typed table under the shared folder."""
-    base = fresh_dir(spark, "flow_table")
-    return ingest_flow_csv(
-        tables.flow_csv_lines(spark, data_dir), f"{base}/flows", f"{base}/quarantine", f"{base}/staging-1"
-    )
+    return ingest_flow_csv(tables.flow_csv_lines(spark, data_dir), fresh_dir(spark, "flow_table"))

@@ -51,12 +51,10 @@ def run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return stable_dir(spark, "detectors", f"{job}-{_data_key(data_dir)}")
 
 
-def _exists(spark: SparkSession, marker: str) -> bool:
-    try:
-        spark.read.schema("job string").json(marker).first()
-        return True
-    except Exception:
-        return False
+def _latest_run(spark: SparkSession, data_dir: str, job: str) -> str | None:
+    """Folder of the job's last finished run."""
+    runs = tables.read_if_there(spark, f"{run_dir(spark, data_dir, job)}/runs")
+    return runs and runs.agg(F.max_by("path", "finished")).first()[0]
 
 
 def training_rows(spark: SparkSession, data_dir: str, encoding: str, sample: float | None, quarantine: str | None = None) -> DataFrame:
@@ -66,7 +64,8 @@ def training_rows(spark: SparkSession, data_dir: str, encoding: str, sample: flo
         if quarantine:
             wide.flow_record_rejects(flows).write.mode("overwrite").parquet(quarantine)
         flows = wide.parse_flows(flows, "wide")
-    return enc.prepare_rows(flows, sample)
+    # Learners pass over these rows many times, so they are dealt evenly over the cluster.
+    return enc.prepare_rows(flows, sample).repartition("flow_id")
 
 
 def holdout_metrics(pairs: DataFrame, job: str) -> DataFrame:
@@ -76,16 +75,15 @@ def holdout_metrics(pairs: DataFrame, job: str) -> DataFrame:
 
 
 def ensure_trained(spark: SparkSession, data_dir: str, job: str, retrain: bool = False, params: dict | None = None) -> str:
-    """Train ``job`` unless a finished run exists; return its folder.
+    """Train ``job`` unless a finished run exists or ``retrain`` is set; return the run's folder.
 
-    A run is finished once its ``_complete`` marker is written, after the
-    bundle, quarantine, holdout predictions and metrics tables.
+    Every run has a folder of its own. It is finished once it is listed under
+    ``runs``, after its bundle, quarantine, holdout predictions and metrics.
     """
     estimator, encoding, sample, scale = TRAINING_SPECS[job]
-    base = run_dir(spark, data_dir, job) if not params else fresh_dir(spark, f"detectors/{job}")
-    marker = f"{base}/_complete"
-    if not retrain and not params and _exists(spark, marker):
-        return base
+    if not retrain and not params and (latest := _latest_run(spark, data_dir, job)):
+        return latest
+    base = fresh_dir(spark, f"detectors/{job}")
     # The sampled, typed rows feed the dictionaries, the encoder, the learner
     # and the holdout scoring: parse them once and keep them for the run.
     rows = training_rows(spark, data_dir, encoding, sample, f"{base}/quarantine").persist(StorageLevel.MEMORY_AND_DISK)
@@ -95,7 +93,9 @@ def ensure_trained(spark: SparkSession, data_dir: str, job: str, retrain: bool =
         training.holdout_predictions(trained).write.mode("overwrite").parquet(f"{base}/holdout")
         holdout = spark.read.parquet(f"{base}/holdout")
         holdout_metrics(holdout, job).write.mode("overwrite").parquet(f"{base}/holdout_metrics")
-        spark.createDataFrame([(job,)], "job string").coalesce(1).write.mode("overwrite").json(marker)
+        if not params:
+            finished = spark.range(1).select(F.lit(base).alias("path"), F.current_timestamp().alias("finished"))
+            finished.write.mode("append").parquet(f"{run_dir(spark, data_dir, job)}/runs")
         trained.dictionaries.unpersist()
     finally:
         rows.unpersist()
@@ -103,8 +103,8 @@ def ensure_trained(spark: SparkSession, data_dir: str, job: str, retrain: bool =
 
 
 def holdout(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    """Holdout predictions ``flow_id, actual, predicted`` of a training job."""
-    return spark.read.parquet(f"{ensure_trained(spark, data_dir, job)}/holdout")
+    """Train a job on the flows as they are now; its holdout predictions ``flow_id, actual, predicted``."""
+    return spark.read.parquet(f"{ensure_trained(spark, data_dir, job, retrain=True)}/holdout")
 
 
 def load_bundle(spark: SparkSession, data_dir: str, job: str) -> DetectorBundle:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 FLOW_TABLES = ("flow_records", "flow_csv_lines", "flow_messages", "flow_scores", "model_classes")
@@ -14,27 +15,19 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Give a scan at least the cluster's parallelism.
-
-    A table stored as very few row groups scans in very few tasks, which
-    leaves the per-row parsing of text flows to one or two cores. When the
-    scan has fewer partitions than the default parallelism, rows are dealt
-    round-robin to that many partitions; large inputs, already split into
-    many tasks, pass through untouched (no extra shuffle).
-    """
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if the path does not exist; other errors are raised."""
     try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (e.g. remote clients) keep the scan as is.
-        return df
-    return df.repartition(target) if current < target else df
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table; Parquet keeps its declared schema (nothing is inferred)."""
-    return spread_small_input(spark.read.parquet(table_path(data_dir, name)))
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def flow_records(spark: SparkSession, data_dir: str) -> DataFrame:

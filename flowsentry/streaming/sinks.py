@@ -4,8 +4,7 @@ Every sink writes micro-batches through ``foreachBatch`` keyed by
 ``doc_id``: a replayed batch or a redelivered message leaves one document.
 
 * :class:`ParquetDocumentStore` keeps documents as a Parquet table (used for
-  tests and as a landing copy); a batch inserts only ids not yet stored,
-  and a batch already written (same epoch) is skipped on replay.
+  tests and as a landing copy); the id alone makes a replay harmless.
 * :func:`search_index_options` / :func:`document_store_options` give the
   connector options for an Elasticsearch index and a MongoDB collection,
   both upserting on the document id; they need the connector packages.
@@ -24,35 +23,25 @@ def first_per_id(batch: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 
 class ParquetDocumentStore:
-    """A document table at ``path``; insert-if-absent by id, replay-safe by epoch."""
+    """A document table at ``path``, one document per id.
+
+    Batches are appended as they are, with their messages' coordinates, and
+    a write never reads the store. Readers take the first message of each id
+    (smallest partition, then offset), so replayed batches, redeliveries and
+    further queries into the same store leave one document.
+    """
 
     def __init__(self, path: str, id_col: str = "doc_id"):
         self.path = path
         self.id_col = id_col
 
-    def _existing(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path)
-        except Exception:
-            return None
-
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        """Insert the batch's documents whose id is not stored yet."""
-        spark = batch.sparkSession
-        docs = first_per_id(batch, self.id_col)
-        existing = self._existing(spark)
-        if existing is not None:
-            if existing.filter(F.col("_epoch") == epoch_id).limit(1).count() > 0:
-                return
-            docs = docs.join(existing.select(self.id_col), self.id_col, "left_anti")
-        docs.withColumn("_epoch", F.lit(epoch_id).cast("long")).write.mode("append").parquet(self.path)
+        """Add the batch's documents."""
+        first_per_id(batch, self.id_col).write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The stored documents (without delivery bookkeeping)."""
-        existing = self._existing(spark)
-        if existing is None:
-            raise FileNotFoundError(self.path)
-        return existing.drop("_epoch")
+        """The stored documents."""
+        return first_per_id(spark.read.parquet(self.path), self.id_col)
 
 
 def search_index_options(resource: str, nodes: str, id_col: str = "doc_id") -> dict[str, str]:

@@ -77,3 +77,15 @@ def test_latest_offsets_subscription_sees_nothing_old(spark, sf0001):
     assert streams.subscribe_flow_topic(spark, sf0001).count() == tables.flow_messages(spark, sf0001).filter(
         F.col("topic") == "flows-live"
     ).count()
+
+
+def test_a_message_is_exactly_one_json_object(spark):
+    # Deliberately corrupted payloads, made up for the test.
+    payloads = {
+        b'{"srcip":"a"}': None, b' {"srcip":"a","x":{"y":[1]}} ': None, b'{"srcip":"a"} junk': "not_json",
+        b'{"srcip":"a"}{"srcip":"b"}': "not_json", b'{"srcip":"a"},{"srcip":"b"}': "not_json", b"{'srcip':'a'}": "not_json",
+        b'{"srcip":"\xff"}': "not_json", b'[{"srcip":"a"}]': "not_object", b"{}": "no_fields", b"{bad": "not_json", b"": "empty",
+    }
+    rows = spark.createDataFrame([(bytearray(p),) for p in payloads], "value binary")
+    found = rows.select("value", msg.structural_reason(F.col("value")).alias("reason")).collect()
+    assert {bytes(r["value"]): r["reason"] for r in found} == payloads

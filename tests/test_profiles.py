@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from flowsentry.plans import csv_files, flows
 from flowsentry.schema import FLOW_FIELDS, NUMERIC_FIELDS
 from flowsentry.sources import tables
@@ -71,9 +74,23 @@ def test_csv_file_summary_matches_scans(spark, sf001):
 
 def test_reloading_a_file_replaces_its_rows(spark, sf0001, tmp_path):
     lines = tables.flow_csv_lines(spark, sf0001)
-    base = str(tmp_path)
-    first = csv_files.ingest_flow_csv(lines, f"{base}/t", f"{base}/q", f"{base}/s1").count()
-    one_file = lines.filter(lines.file_name == lines.select("file_name").first()[0])
-    again = csv_files.ingest_flow_csv(one_file, f"{base}/t", f"{base}/q", f"{base}/s2")
-    assert again.count() == first
-    assert again.select("file_name", "line_no").distinct().count() == first
+    table = str(tmp_path / "flows")
+    before = csv_files.ingest_flow_csv(lines, table)
+    counts = Counter(r["file_name"] for r in before.select("file_name").collect())
+    name = max(counts, key=counts.get)
+    flows = before.filter(F.col("file_name") == name).orderBy("flow_day", "line_no")
+    kept = flows.first()["line_no"]
+    # A corrected file: its header and a single flow, so that its other days lose all their rows.
+    corrected = lines.filter((F.col("file_name") == name) & F.col("line_no").isin(1, kept))
+    after = csv_files.ingest_flow_csv(corrected, table).select("file_name", "line_no").collect()
+    assert Counter(r["file_name"] for r in after) == {**counts, name: 1}
+    assert [r["line_no"] for r in after if r["file_name"] == name] == [kept]
+    assert csv_files.read_quarantine(spark, table).filter(F.col("file_name") == name).count() == 0
+
+
+def test_only_a_missing_table_counts_as_none(spark, tmp_path):
+    assert tables.read_if_there(spark, str(tmp_path / "none")) is None
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        tables.read_if_there(spark, str(tmp_path / "broken"))

@@ -50,8 +50,12 @@ def test_document_store_replay_adds_no_copies(spark):
     store.write_batch(batch, 0)
     store.write_batch(batch, 0)
     store.write_batch(batch, 1)
-    docs = {r["doc_id"]: r["v"] for r in store.read(spark).collect()}
-    assert docs == {"d1": "x", "d2": "z"}
+    # Another query starts at epoch 0 again; its new documents count, and so does an earlier message that comes late.
+    other = spark.createDataFrame([("d3", 0, 7, "n"), ("d2", 0, 2, "early")], batch.schema)
+    store.write_batch(other, 0)
+    found = store.read(spark).collect()
+    assert len(found) == 3
+    assert {r["doc_id"]: r["v"] for r in found} == {"d1": "x", "d2": "early", "d3": "n"}
 
 
 def test_hourly_counts_equal_batch_count(spark, sf001):
@@ -135,11 +139,13 @@ def test_hourly_counts_survive_a_restart(spark, sf001):
     landing = tempfile.mkdtemp(prefix="landing-")
     base = tempfile.mkdtemp(prefix="hourly-")
     messages = tables.flow_messages(spark, sf001)
-    # The log is cut by arrival time, as a stopped consumer would see it.
-    cut = messages.selectExpr("percentile_approx(timestamp, 0.5)").first()[0]
-    messages.filter(F.col("timestamp") < F.lit(cut)).write.parquet(os.path.join(landing, "batch1"))
+    # The log is cut by flow start, and the older half arrives last.
+    start = F.get_json_object(F.col("value").cast("string"), "$.stime").try_cast("bigint")
+    cut = messages.select(F.percentile_approx(start, 0.5)).first()[0]
+    older = F.coalesce(start < F.lit(cut), F.lit(False))
+    messages.filter(~older).write.parquet(os.path.join(landing, "batch1"))
     streams.run_hourly_counts(spark, os.path.join(landing, "*"), base).collect()
-    messages.filter(F.col("timestamp") >= F.lit(cut)).write.parquet(os.path.join(landing, "batch2"))
+    messages.filter(older).write.parquet(os.path.join(landing, "batch2"))
     resumed = {(r["window_start"], r["family"]): r["n"] for r in streams.run_hourly_counts(spark, os.path.join(landing, "*"), base).collect()}
     whole = {(r["window_start"], r["family"]): r["n"] for r in streams.hourly_attack_counts_stream(spark, sf001).collect()}
     assert resumed == whole
