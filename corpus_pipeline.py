@@ -12,27 +12,31 @@ from flowsentry.llm.decontaminate import drop_contaminated
 from flowsentry.llm.mixing import mix_sources
 from flowsentry.llm.secrets import redact_secrets
 from flowsentry.llm.simhash import drop_near_duplicates
-from flowsentry.llm.tables import read_table, stored
+from flowsentry.llm.tables import read_table, send_fewer_texts, stored
 from flowsentry.llm.toxicity import drop_toxic
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the toxicity model rejects."""
+    send_fewer_texts(spark)
     return drop_toxic(docs, read_table(spark, data_dir, "labels"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    send_fewer_texts(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
+    send_fewer_texts(spark)
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials inside texts; every document stays."""
+    send_fewer_texts(spark)
     return redact_secrets(docs)
 
 

@@ -23,6 +23,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def send_fewer_texts(spark: SparkSession, rows: int = 500) -> None:
+    """Let this session hand Python ``rows`` rows at a time instead of Spark's 10,000.
+
+    Ten thousand long texts take hundreds of megabytes in each task, on both sides.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def id_remainder(column: str, divisor: int) -> Column:
     """Repeatable number below ``divisor`` drawn from an id's decimal text."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor

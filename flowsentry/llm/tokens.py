@@ -64,7 +64,7 @@ def word_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix(np.add.reduceat(terms, np.cumsum(size) - size))
 
 
-def text_chunks(texts: Sequence[str | None], most: int = 1_000_000) -> Iterator[slice]:
+def text_chunks(texts: Sequence[str | None], most: int = 250_000) -> Iterator[slice]:
     """Consecutive slices of ``texts`` of about ``most`` characters, so that memory stays bounded."""
     begin = held = 0
     for i, text in enumerate(texts):
