@@ -1,9 +1,9 @@
 """Detector bundle: encoder, classifier and class names saved and loaded together.
 
 A bundle directory holds
-    pipeline/      PipelineModel: fill, index, assemble, [scale], classifier(s)
+    pipeline/      PipelineModel: fill, assemble, [scale], classifier(s)
     classes/       class_index -> class_value and class_name (Parquet)
-    dictionaries/  the training dictionaries as a table (Parquet)
+    dictionaries/  the training dictionaries as a table (Parquet), joined to index text
     meta/          kind and encoding (JSON)
 Everything is written with Spark's own writers, so the bundle can live on
 any file system the cluster can reach, and loading needs no local state.
@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsentry.operators.encoding import index_features
 from flowsentry.sources.tables import read_if_there
 from flowsentry.schema import BENIGN
 
@@ -44,7 +45,7 @@ class DetectorBundle:
         Works on batch and streaming DataFrames alike: the one-vs-rest choice
         is a plain column expression over the per-class scores.
         """
-        out = self.pipeline.transform(df)
+        out = self.pipeline.transform(index_features(df, self.dictionaries, self.encoding))
         if self.kind == ONE_VS_REST:
             scores = F.array(*[vector_to_array(F.col(f"raw_{i}"))[1] for i in range(self.n_models)])
             # First position of the largest score: ties go to the smaller index.

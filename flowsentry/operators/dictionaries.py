@@ -3,9 +3,9 @@
 A dictionary ranks a column's non-NULL values by count (descending), ties
 by value (ascending, byte order), giving indexes 0, 1, ...; NULL is not
 counted. Applying it, NULL and unseen values both get the dictionary size
-(the extra bucket). The table form ``(column_name, value, idx, n)`` is
-fitted with distributed aggregations only, and the in-memory indexer used
-for scoring is built from that same table.
+(the extra bucket). The table ``(column_name, value, idx, n)`` is fitted with
+distributed aggregations and applied with joins; it never passes through the
+driver.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsentry.operators.broadcast import bounded_broadcast
-from flowsentry.session import shared_dir
+from flowsentry.session import fresh_dir, shared_dir
+
+# Most values of one dictionary that are sent to every task.
+TOP_VALUES = 50_000
 
 
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -60,8 +62,14 @@ def rank_within_column(counts: DataFrame, partitions: int | None = None) -> Data
 
 
 def fit_dictionaries(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Dictionaries of ``columns`` fitted on ``df``: ``(column_name, value, idx, n)``."""
-    return rank_within_column(value_counts(df, columns))
+    """Dictionaries of ``columns`` fitted on ``df``: ``(column_name, value, idx, n)``.
+
+    They are written once to the shared work folder, a folder for each column,
+    as every column's join reads its own.
+    """
+    ranked, path = rank_within_column(value_counts(df, columns)), fresh_dir(df.sparkSession, "dictionaries")
+    ranked.write.partitionBy("column_name").parquet(path)
+    return df.sparkSession.read.schema(ranked.schema).parquet(path).select(*ranked.columns)
 
 
 def dictionary_sizes(dictionaries: DataFrame) -> DataFrame:
@@ -70,11 +78,7 @@ def dictionary_sizes(dictionaries: DataFrame) -> DataFrame:
 
 
 def collect_labels(dictionaries: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    """Values of each column in index order, for building an in-memory indexer.
-
-    This is the one step that brings dictionaries to the driver; their size
-    is the number of distinct values, which a fitted model holds anyway.
-    """
+    """Values of each column in index order, on the driver: for the few classes of a target only."""
     rows = dictionaries.filter(F.col("column_name").isin(*columns)).select("column_name", "idx", "value").collect()
     out: dict[str, list[str]] = {c: [] for c in columns}
     for c in columns:
@@ -86,19 +90,31 @@ def collect_labels(dictionaries: DataFrame, columns: list[str]) -> dict[str, lis
 def apply_dictionaries(df: DataFrame, dictionaries: DataFrame, columns: list[str], suffix: str = "_idx") -> DataFrame:
     """Append ``<column><suffix>`` (double) for each column by joining its dictionary.
 
-    NULL and unseen values get the dictionary size. Small dictionaries are
-    broadcast after a size check; large ones are joined with a shuffle,
-    where adaptive execution splits skewed values.
+    NULL and unseen values get the dictionary size. Every dictionary's
+    ``TOP_VALUES`` most frequent values are broadcast. Only rows with a rarer
+    value need the rest of a longer dictionary, which is joined with a shuffle,
+    so no frequent value of the fitted rows meets in one task. The new columns
+    are marked as categories for MLlib's tree learners.
     """
     # One row per column: the sizes are a bounded, driver-side lookup.
     sizes = {r["column_name"]: r["size"] for r in dictionary_sizes(dictionaries).collect()}
     out = df
     for c in columns:
-        d = dictionaries.filter(F.col("column_name") == c).select(
-            F.col("value").alias(f"__v_{c}"), F.col("idx").alias(f"__i_{c}")
-        )
-        out = out.join(bounded_broadcast(d), out[c].cast("string") == d[f"__v_{c}"], "left")
-        out = out.withColumn(
-            f"{c}{suffix}", F.coalesce(F.col(f"__i_{c}"), F.lit(sizes.get(c, 0))).cast("double")
-        ).drop(f"__v_{c}", f"__i_{c}")
+        size, text = sizes.get(c, 0), F.col(c).cast("string")
+        known = dictionaries.filter(F.col("column_name") == c).select(F.col("value").alias("__value"), F.col("idx").alias("__top"))
+        top = known.filter(F.col("__top") < TOP_VALUES)
+        out = out.join(F.broadcast(top), text == F.col("__value"), "left").drop("__value")
+        index = F.col("__top")
+        if size > TOP_VALUES:
+            rest = known.filter(F.col("__top") >= TOP_VALUES).select("__value", F.col("__top").alias("__rest"), F.lit(0).alias("__zero"))
+            # Rows that need no partner are spread over all tasks by a hash of the row.
+            done = F.col(c).isNull() | F.col("__top").isNotNull()
+            out = out.withColumn("__key", F.when(~done, text)).withColumn(
+                "__spread", F.when(done, F.pmod(F.xxhash64(*df.columns), F.lit(1 << 16)) + 1).otherwise(0)
+            )
+            out = out.join(rest, (F.col("__key") == F.col("__value")) & (F.col("__spread") == F.col("__zero")), "left")
+            index = F.coalesce("__top", "__rest")
+        category = {"ml_attr": {"type": "nominal", "name": f"{c}{suffix}", "num_vals": size + 1}}
+        indexed = F.coalesce(index, F.lit(size)).cast("double").alias(f"{c}{suffix}", metadata=category)
+        out = out.select("*", indexed).drop("__top", "__rest", "__value", "__key", "__spread", "__zero")
     return out

@@ -7,16 +7,17 @@ Two encodings are supported:
 * ``all_categorical``: all 47 features are treated as categories and
   indexed from their text.
 
-Either way the feature vector holds the 47 features in schema order. The
-stages (fill, indexer, assembler, optional scaler) form a ``PipelineModel``
-that is saved with the classifier, so batch and stream scoring apply
-exactly the encoding the model was trained on.
+Either way the feature vector holds the 47 features in schema order. Text is
+indexed by joining the dictionaries; the other stages (fill, assembler,
+optional scaler) form a ``PipelineModel``. Both are saved with the classifier,
+so batch and stream scoring apply exactly the encoding the model was trained
+on.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,53 +66,38 @@ def prepare_rows(
     return keyed_split(cleaned, train_fraction, seed)
 
 
-def fit_feature_indexer(train: DataFrame, encoding: str) -> StringIndexerModel:
-    """Fit the categorical feature dictionaries of ``encoding`` on training rows.
-
-    One distributed counting pass over all categorical columns; values are
-    ordered by count (descending) then value, NULL is not counted, and NULL
-    or unseen values map to the extra bucket at scoring time. This is the
-    same order as :func:`flowsentry.operators.dictionaries.fit_dictionaries`.
-    """
-    cats = categorical_features(encoding)
-    return StringIndexer(
-        inputCols=cats,
-        outputCols=[f"{c}__idx" for c in cats],
-        handleInvalid="keep",
-        stringOrderType="frequencyDesc",
-    ).fit(train.select(*cats))
+def index_features(rows: DataFrame, dictionary_table: DataFrame, encoding: str) -> DataFrame:
+    """Append ``<feature>__idx`` for the categorical features of ``encoding``; NULL and unseen values share an extra index."""
+    return dicts.apply_dictionaries(rows, dictionary_table, categorical_features(encoding), "__idx")
 
 
-def feature_stages(indexer: StringIndexerModel, encoding: str) -> list:
-    """Fill, index and assemble stages producing ``features_unscaled``."""
+def feature_stages(encoding: str) -> list:
+    """Fill and assemble stages producing ``features_unscaled`` from indexed rows."""
     cats = categorical_features(encoding)
     nums = numeric_features(encoding)
     stages = []
     if nums:
         fills = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), 0D) AS `{c}__num`" for c in nums)
         stages.append(SQLTransformer(statement=f"SELECT *, {fills} FROM __THIS__"))
-    stages.append(indexer)
     inputs = [f"{c}__idx" if c in cats else f"{c}__num" for c in FEATURE_FIELDS]
     stages.append(VectorAssembler(inputCols=inputs, outputCol=RAW_FEATURES_COL, handleInvalid="keep"))
     return stages
 
 
-def fit_encoder(train: DataFrame, encoding: str, scale: bool = False) -> PipelineModel:
-    """Encoder for ``encoding`` fitted on ``train``; with ``scale``, plus a standard scaler.
+def fit_scaling(unscaled: DataFrame, scale: bool):
+    """Stage that makes ``features`` of ``features_unscaled``: a standard scaler with ``scale``, else a plain copy.
 
     The scaler centres each position on its training mean and divides by the
     sample standard deviation; a constant feature scales to 0.
     """
-    stages = feature_stages(fit_feature_indexer(train, encoding), encoding)
-    if scale:
-        unscaled = PipelineModel(stages).transform(train)
-        scaler = StandardScaler(
-            inputCol=RAW_FEATURES_COL, outputCol=FEATURES_COL, withMean=True, withStd=True
-        ).fit(unscaled)
-        stages.append(scaler)
-    else:
-        stages.append(SQLTransformer(statement=f"SELECT *, {RAW_FEATURES_COL} AS {FEATURES_COL} FROM __THIS__"))
-    return PipelineModel(stages)
+    if not scale:
+        return SQLTransformer(statement=f"SELECT *, {RAW_FEATURES_COL} AS {FEATURES_COL} FROM __THIS__")
+    return StandardScaler(inputCol=RAW_FEATURES_COL, outputCol=FEATURES_COL, withMean=True, withStd=True).fit(unscaled)
+
+
+def assemble(rows: DataFrame, dictionary_table: DataFrame, encoding: str) -> DataFrame:
+    """Append ``features_unscaled`` to prepared rows."""
+    return PipelineModel(feature_stages(encoding)).transform(index_features(rows, dictionary_table, encoding))
 
 
 def target_indexer(labels: list[str], input_col: str = TARGET, output_col: str = TARGET_COL) -> StringIndexerModel:
@@ -130,10 +116,8 @@ def target_labels(dictionary_table: DataFrame, column: str = TARGET) -> list[str
 
 
 def encode_table(rows: DataFrame, dictionary_table: DataFrame, encoding: str, key: str = "flow_id") -> DataFrame:
-    """``key, part, features (array), target, label_idx`` for every row, with its encoder."""
-    train = rows.filter(F.col("part") == "train")
-    encoder = PipelineModel(feature_stages(fit_feature_indexer(train, encoding), encoding))
-    indexed = encoder.transform(rows)
+    """``key, part, features (array), target, label_idx`` for every row."""
+    indexed = assemble(rows, dictionary_table, encoding)
     indexed = target_indexer(target_labels(dictionary_table)).transform(indexed)
     indexed = target_indexer(target_labels(dictionary_table, BINARY_TARGET), BINARY_TARGET, "label_idx").transform(indexed)
     return indexed.select(

@@ -2,8 +2,8 @@
 
 One function covers every classifier family and both encodings: rows are
 cleaned and split by key, dictionaries are fitted on the training part
-only, the encoder is built from them, and the classifier is fitted on the
-encoded training rows (persisted once, since MLlib's learners pass over
+only and joined to index the text, and the classifier is fitted on the encoded
+training rows (persisted once, since MLlib's learners pass over
 them many times). The result is a :class:`DetectorBundle`.
 """
 
@@ -55,7 +55,7 @@ def drop_unused_bucket(encoded: DataFrame, n_rows: int, column: str = enc.FEATUR
     """
     meta = dict(encoded.schema[column].metadata)
     for attribute in meta.get("ml_attr", {}).get("attrs", {}).get("nominal", []):
-        attribute["vals"] = attribute.get("vals", [])[:n_rows]
+        attribute["num_vals"] = min(attribute["num_vals"], n_rows)
     return encoded.withMetadata(column, meta)
 
 
@@ -99,7 +99,7 @@ def train_detector(
     test = rows.filter(F.col("part") == "test")
 
     if dictionary_table is None:
-        dictionary_table = enc.fitted_dictionaries(rows, encoding).persist(StorageLevel.MEMORY_AND_DISK)
+        dictionary_table = enc.fitted_dictionaries(rows, encoding)
     bins_info = enc.max_bins(dictionary_table, encoding)
     bins = max(bins_info["max_bins"], DEFAULT_BINS) if encoding == enc.MIXED else bins_info["max_bins"]
     bins = params.pop("maxBins", bins)
@@ -115,11 +115,13 @@ def train_detector(
         class_values, class_names = family_class_names(labels)
         n_classes = len(class_values)
 
-    encoder = enc.fit_encoder(labelled, encoding, scale=scale)
-    encoded = cached = encoder.transform(labelled).select(enc.FEATURES_COL, enc.TARGET_COL).persist(StorageLevel.MEMORY_AND_DISK)
+    unscaled = enc.assemble(labelled, dictionary_table, encoding).select(enc.RAW_FEATURES_COL, enc.TARGET_COL)
+    cached = unscaled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        scaling = enc.fit_scaling(cached, scale)
+        stages, encoded = [*enc.feature_stages(encoding), scaling], scaling.transform(cached)
         if estimator in TREE_LEARNERS:
-            encoded = drop_unused_bucket(cached, cached.count())
+            encoded = drop_unused_bucket(encoded, cached.count())
         est = _estimator(estimator, n_classes, bins, params)
         if estimator == "gbt_one_vs_rest":
             ovr = OneVsRest(
@@ -129,11 +131,11 @@ def train_detector(
             for i, m in enumerate(ovr.models):
                 m.setRawPredictionCol(f"raw_{i}").setProbabilityCol(f"prob_{i}").setPredictionCol(f"pred_{i}")
                 models.append(m)
-            pipeline = PipelineModel(encoder.stages + models)
+            pipeline = PipelineModel(stages + models)
             kind, n_models, model = ONE_VS_REST, len(models), ovr
         else:
             model = est.fit(encoded)
-            pipeline = PipelineModel(encoder.stages + [model])
+            pipeline = PipelineModel(stages + [model])
             kind, n_models = (BINARY if binary else MULTICLASS), 0
     finally:
         cached.unpersist()

@@ -96,7 +96,6 @@ def ensure_trained(spark: SparkSession, data_dir: str, job: str, retrain: bool =
         if not params:
             finished = spark.range(1).select(F.lit(base).alias("path"), F.current_timestamp().alias("finished"))
             finished.write.mode("append").parquet(f"{run_dir(spark, data_dir, job)}/runs")
-        trained.dictionaries.unpersist()
     finally:
         rows.unpersist()
     return base
@@ -182,7 +181,7 @@ def fit_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept flow's text fields and targets indexed with the training dictionaries."""
     rows = _mixed_rows(spark, data_dir)
-    table = enc.fitted_dictionaries(rows, enc.MIXED).persist(StorageLevel.MEMORY_AND_DISK)
+    table = enc.fitted_dictionaries(rows, enc.MIXED)
     cols = enc.dictionary_columns(enc.MIXED)
     indexed = dicts.apply_dictionaries(rows.select("flow_id", *cols), table, cols)
     return indexed.select("flow_id", *[f"{c}_idx" for c in ["srcip", "dstip", "proto", "state", "service", "label", TARGET]])
@@ -223,8 +222,8 @@ def max_bins_from_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training mean and sample standard deviation of each mixed-encoding feature."""
     rows = _mixed_rows(spark, data_dir)
-    train = rows.filter(F.col("part") == "train")
-    scaler = enc.fit_encoder(train, enc.MIXED, scale=True).stages[-1]
+    train = enc.assemble(rows.filter(F.col("part") == "train"), enc.fitted_dictionaries(rows, enc.MIXED), enc.MIXED)
+    scaler = enc.fit_scaling(train, scale=True)
     mean, std = scaler.mean.toArray().tolist(), scaler.std.toArray().tolist()
     return spark.createDataFrame(
         [(i, FEATURE_FIELDS[i], float(mean[i]), float(std[i])) for i in range(len(FEATURE_FIELDS))],
@@ -275,7 +274,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_dir(spark, "compare_models")
     rows = training_rows(spark, data_dir, enc.MIXED, 0.75, f"{base}/quarantine")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    table = enc.fitted_dictionaries(rows, enc.MIXED).persist(StorageLevel.MEMORY_AND_DISK)
+    table = enc.fitted_dictionaries(rows, enc.MIXED)
     out = None
     for model, (estimator, scale) in {
         "random_forest": ("random_forest", False),
@@ -292,7 +291,6 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "model", F.col("n_pairs").cast("bigint").alias("n_test"), "accuracy", "weighted_precision", "weighted_f1"
     ).write.mode("overwrite").parquet(f"{base}/summary")
     rows.unpersist()
-    table.unpersist()
     return spark.read.parquet(f"{base}/summary")
 
 

@@ -1,7 +1,9 @@
-"""Dictionaries: ranking rule, extra bucket, distributed ranking and the fitted indexer agree."""
+"""Dictionaries: ranking rule, extra bucket, distributed ranking, and indexes by join."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -39,16 +41,17 @@ def test_dictionary_indexes_have_no_gaps(spark, sf001):
     assert len(stats) == 49
     for r in stats:
         assert r["lo"] == 0 and r["hi"] == r["size"] - 1 and r["k"] == r["size"], r["column_name"]
-    indexer = enc.fit_feature_indexer(rows.filter("part = 'train'"), enc.ALL_CATEGORICAL)
-    sizes = {r["column_name"]: r["size"] for r in stats}
-    for col, labels in zip(enc.categorical_features(enc.ALL_CATEGORICAL), indexer.labelsArray):
-        assert len(labels) == sizes[col], col
-
-
-def test_indexer_labels_equal_dictionary_table(spark, sf0001):
-    rows = training.training_rows(spark, sf0001, enc.MIXED, None)
-    table = enc.fitted_dictionaries(rows, enc.MIXED)
-    indexer = enc.fit_feature_indexer(rows.filter("part = 'train'"), enc.MIXED)
-    for col, labels in zip(enc.categorical_features(enc.MIXED), indexer.labelsArray):
-        want = [r["value"] for r in table.filter(F.col("column_name") == col).orderBy("idx").collect()]
-        assert list(labels) == want, col
+
+
+@pytest.mark.parametrize("top", [dicts.TOP_VALUES, 3])
+@pytest.mark.parametrize("encoding", enc.ENCODINGS)
+def test_joined_indexes_equal_string_indexer(spark, sf0001, monkeypatch, encoding, top):
+    """Whether or not a dictionary is broadcast whole, indexes are those of MLlib's own indexer."""
+    monkeypatch.setattr(dicts, "TOP_VALUES", top)
+    rows = training.training_rows(spark, sf0001, encoding, None).persist()
+    cats = enc.categorical_features(encoding)[:6]
+    names = [f"{c}__idx" for c in cats]
+    indexer = StringIndexer(inputCols=cats, outputCols=names, handleInvalid="keep").fit(rows.filter("part = 'train'"))
+    joined = dicts.apply_dictionaries(rows, enc.fitted_dictionaries(rows, encoding), cats, "__idx")
+    assert sorted(joined.select("flow_id", *names).collect()) == sorted(indexer.transform(rows).select("flow_id", *names).collect())
+    rows.unpersist()
