@@ -35,17 +35,29 @@ class Rule(NamedTuple):
 
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+# Between the lines of a key: white space, quotes, or line ends written as escapes.
+KEY_GAP = r"""(?:\\+[nrt]|[\s"'>,])"""
+# A key runs to its END line, whatever stands between. If another block begins first or the text
+# ends, it is the headers and base64 that follow, of which only the first piece must be long.
+PRIVATE_KEY = (
+    rf"-----BEGIN {KEY_LABEL}(?:"
+    rf"(?:[^-]++|-(?!----BEGIN |----END {KEY_LABEL}))*+-----END {KEY_LABEL}"
+    rf"|(?:{KEY_GAP}++[A-Za-z][A-Za-z0-9-]*+:\x20[^\n\\]*+)*+{KEY_GAP}++[A-Za-z0-9+/=]{{16,}}+"
+    rf"(?:{KEY_GAP}++(?:[A-Za-z]*+[0-9+/=][A-Za-z0-9+/=]*+|[A-Za-z]{{24,}}+|[A-Za-z]++(?=\s*\Z|\\*[\r\n])))*+"
+    r")?"
+)
 RULES = (
     Rule("assign", ASSIGNMENT, 2, 6, re.IGNORECASE | re.ASCII),
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abeprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35,}"),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
-    Rule("url_login", r"\b[a-z][a-z0-9+.-]{1,20}://[^\s:/@]{1,100}:[^\s:/@]{1,100}@"),
+    Rule("url_login", r"\b[a-z][a-z0-9+.-]{1,20}://[^\s:/@]++:[^\s:/@]++@"),
 )
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 

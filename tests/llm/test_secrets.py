@@ -46,3 +46,23 @@ def test_redaction_keeps_the_rest(spark):
         (1, "a [secret] b", 12), (2, None, None), (3, "clean é", 7), (4, "[secret]", 8), (4, "", 0),
     ]
     assert secrets.redact_secrets(docs.limit(0)).count() == 0
+
+
+def test_whole_private_keys_are_redacted(spark):
+    lines = ["MIIEvQ" + "aB3+" * 14, "Zz/9" * 16, "kLmNoPq"]
+    block = lambda label, gap, *headers: gap.join([f"-----BEGIN {label}-----", *headers, *lines, f"-----END {label}-----"])
+    cut = "\n".join(["-----BEGIN RSA PRIVATE KEY-----", "DEK-Info: AES-128-CBC,0F", "", *lines])
+    cases = {
+        block("PRIVATE KEY", "\n"): "[secret]",
+        '{"private_key": "' + block("PRIVATE KEY", "\\n") + '\\n", "id": 1}': '{"private_key": "[secret]\\n", "id": 1}',
+        block("RSA PRIVATE KEY", "\r\n", "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0F", ""): "[secret]",
+        block("PGP PRIVATE KEY BLOCK", "\n", "Version: GnuPG v2 (any)", ""): "[secret]",
+        block("EC PRIVATE KEY", '\\n" +\n    "'): "[secret]",
+        cut: "[secret]",
+        f"{cut}\nThe next paragraph.": "[secret]\nThe next paragraph.",
+        f"{cut}\n-----BEGIN CERTIFICATE-----\nx\n{block('PRIVATE KEY', ' ')}": "[secret]\n-----BEGIN CERTIFICATE-----\nx\n[secret]",
+        "Look for -----BEGIN PRIVATE KEY----- in your files.": "Look for [secret] in your files.",
+        f"see https://me:{'p' * 300}@host/": "see [secret]host/",
+    }
+    docs = spark.createDataFrame([(text,) for text in cases], "text string")
+    assert [r.text for r in secrets.redact_secrets(docs).collect()] == list(cases.values())
