@@ -4,8 +4,8 @@ Markup is stripped to one line for each block. Menus, adverts and the like,
 named by their elements, count as empty lines, and so does text in links. The
 text lengths of neighbouring lines are summed over a sliding window: where the
 sum surges from zero the main text begins, and where it dives back to zero the
-text ends. Of several such stretches the one with the most text is taken, or
-all of them within an article element.
+text ends. Every such stretch with enough text outside links, or with the page's
+title, is taken, and all of them within an article element.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from flowsentry.llm.tables import read_table
 
 WINDOW = 5
+ENOUGH = 25  # characters outside links that make a stretch part of the main text
 TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>"']*(?:"[^"]*"[^>"']*|'[^']*'[^>"']*)*)>|<[!?/][^>]*(?:>|$)|<[a-zA-Z][^>]*(?:>|$)""")
 # Elements whose content is never text, removed first as it may look like markup.
 HIDDEN = re.compile(
@@ -53,15 +54,16 @@ def is_furniture(tag: str, attributes: str, inside_main: bool) -> bool:
     return bool(words & FURNITURE_WORDS or ("header" in words and not inside_main) or _UNSEEN.search(attributes))
 
 
-def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
-    """Text of every block outside furniture, its characters outside links, and whether it is in an article.
+def page_lines(html: str) -> tuple[list[str], list[int], list[bool], list[bool]]:
+    """Text of every block outside furniture, its characters outside links, and whether it is in an article
+    and whether it is a title.
 
     A piece of furniture leaves one empty line.
     """
     html = HIDDEN.sub(" ", html)
-    lines, weights, inside = [], [], []
+    lines, weights, inside, titles = [], [], [], []
     parts: list[str] = []
-    state = {"link": 0, "main": 0, "weight": 0}
+    state = {"link": 0, "main": 0, "weight": 0, "title": False}
     skipped, depth = "", 0
 
     def end_line() -> None:
@@ -70,6 +72,7 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
             lines.append(text)
             weights.append(state["weight"])
             inside.append(state["main"] > 0)
+            titles.append(state["title"])
         parts.clear()
         state["weight"] = 0
 
@@ -99,6 +102,7 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
                 lines.append("")
                 weights.append(0)
                 inside.append(state["main"] > 0)
+                titles.append(False)
             skipped, depth = tag, 1
         elif tag == "a":
             state["link"] = 0 if closing else 1
@@ -107,17 +111,18 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
         elif tag not in INLINE:
             end_line()
             state["link"] = 0
+            state["title"] = tag == "h1" and not closing
             if tag in MAIN:
                 state["main"] = max(0, state["main"] + (-1 if closing else 1))
     if not depth:
         add(html[at:])
     end_line()
-    return lines, weights, inside
+    return lines, weights, inside, titles
 
 
 def main_text(html: str | None) -> str:
     """The main text of a page, one line for each block; empty if there is none."""
-    lines, weights, inside = page_lines(html or "")
+    lines, weights, inside, titles = page_lines(html or "")
     declared = any(inside)
     # Where a page says which part is its article, all text there counts and none around it.
     weight = np.array([len(t) * there for t, there in zip(lines, inside)] if declared else weights, dtype=np.int64)
@@ -129,8 +134,9 @@ def main_text(html: str | None) -> str:
     after = total[np.minimum(full + 1 + WINDOW, len(weight))] - total[full + 1]
     dives = full[after == 0]
     surges = np.concatenate((full[:1], full[1:][after[:-1] == 0]))
-    best = int((total[dives + 1] - total[surges]).argmax())
-    chosen = zip(surges, dives) if declared else [(surges[best], dives[best])]
+    size = total[dives + 1] - total[surges]
+    least = 0 if declared else min(ENOUGH, size.max())
+    chosen = [(a, b) for a, b, n in zip(surges, dives, size) if n >= least or any(titles[a : b + 1])]
     return "\n".join(t for a, b in chosen for t, there in zip(lines[a : b + 1], inside[a : b + 1]) if t and there >= declared)
 
 

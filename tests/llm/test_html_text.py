@@ -29,3 +29,10 @@ def test_odd_pages(spark):
     assert [main_text(p) for p in pages] == expected
     rows = spark.createDataFrame([(p,) for p in pages], "html string")
     assert [r[0] for r in rows.select(extracted("html")).collect()] == expected
+
+
+def test_text_around_a_list_of_links_is_kept():
+    links = "".join(f'<li><a href="/{i}">Reference {i}</a></li>' for i in range(7))
+    first, last = "The longer part of the text comes first. " * 4, "A shorter part follows the references."
+    page = f"<body><h1>Title</h1><ul>{links}</ul><p>{first}</p><ul>{links}</ul><p>{last}</p><ul>{links}</ul><p>Contact</body>"
+    assert main_text(page) == f"Title\n{first.strip()}\n{last}"
