@@ -23,9 +23,10 @@ from flowsentry.llm.tables import read_table
 WINDOW = 5
 ENOUGH = 25  # characters outside links that make a stretch part of the main text
 TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>"']*(?:"[^"]*"[^>"']*|'[^']*'[^>"']*)*)>|<[!?/][^>]*(?:>|$)|<[a-zA-Z][^>]*(?:>|$)""")
-# Elements whose content is never text, removed first as it may look like markup.
+# Elements whose content is never text, removed first as it may look like markup. Besides
+# these a page's head, whose end need not be marked, holds only empty elements.
 HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|iframe|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.I | re.S
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|iframe|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.I | re.S
 )
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong"
@@ -40,6 +41,17 @@ FURNITURE_WORDS = frozenset(
     " recommended related replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN = frozenset(("article", "main"))
+_LISTS, _TERMS, _CHOICES, _TABLE = ({*names.split()} for names in ("ul ol menu dir", "dl", "select datalist", "table"))
+_SECTIONS = {"thead", "tbody", "tfoot"}
+# Elements whose end tag may be left out: what holds them, and the tags that end them within it.
+OPEN_ENDED = {
+    "li": (_LISTS, {"li"}),
+    **dict.fromkeys(("dt", "dd"), (_TERMS, {"dt", "dd"})),
+    **dict.fromkeys(("option", "optgroup"), (_CHOICES, {"option", "optgroup"})),
+    **dict.fromkeys(("td", "th"), (_TABLE, {"td", "th", "tr"} | _SECTIONS)),
+    "tr": (_TABLE, {"tr"} | _SECTIONS),
+    **dict.fromkeys(_SECTIONS, (_TABLE, _SECTIONS)),
+}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _UNSEEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
@@ -48,7 +60,7 @@ def is_furniture(tag: str, attributes: str, inside_main: bool) -> bool:
     """Whether an element holds page furniture; an article's own header is none."""
     if tag in FURNITURE or (tag == "header" and not inside_main):
         return True
-    if tag in MAIN or tag in ("html", "body") or not attributes:
+    if tag in MAIN or tag in ("html", "head", "body") or not attributes:
         return False
     words = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
     return bool(words & FURNITURE_WORDS or ("header" in words and not inside_main) or _UNSEEN.search(attributes))
@@ -92,9 +104,15 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool], list[bool]]
         if depth:
             if skipped == "p" and tag not in INLINE:  # a paragraph also ends where the next block begins
                 depth = 0
+            elif skipped in OPEN_ENDED:
+                holders, ends = OPEN_ENDED[skipped]
+                if tag in holders:
+                    depth += -1 if closing else 1
+                elif depth == 1 and tag in ends:
+                    depth = 0
             elif tag == skipped:
                 depth += -1 if closing else 1
-            if depth or closing:
+            if depth or (closing and tag == skipped):
                 continue
         if not closing and tag not in VOID and is_furniture(tag, m[3], state["main"] > 0):
             if tag not in INLINE:

@@ -36,3 +36,14 @@ def test_text_around_a_list_of_links_is_kept():
     first, last = "The longer part of the text comes first. " * 4, "A shorter part follows the references."
     page = f"<body><h1>Title</h1><ul>{links}</ul><p>{first}</p><ul>{links}</ul><p>{last}</p><ul>{links}</ul><p>Contact</body>"
     assert main_text(page) == f"Title\n{first.strip()}\n{last}"
+
+
+def test_end_tags_left_out():
+    assert main_text("<html><head><meta charset=utf-8><title>No</title><body><p>Text") == "Text"
+    assert main_text("<head><title>No</title><style>p {}</style><p>Text") == "Text"
+    assert main_text("<ul><li class=share>Share <ul><li>a<li>b</ul> more<li>Point</ul><p>Text") == "Point\nText"
+    assert main_text("<ul><li>Point<li class=share>Share</ul><p>Text") == "Point\nText"
+    assert main_text("<dl><dt class=ad>Buy<dd>Term<dd class=ad>Buy</dl>Text") == "Term\nText"
+    assert main_text("<table><tr class=ad><td>Buy<table><tr><td>now</table><tr><td class=ad>Buy<td>Cell<tr><td class=ad>Buy</table>Text") == "Cell\nText"
+    assert main_text("<datalist><option class=ad>Buy<option>One</datalist>Text") == "One\nText"
+    assert main_text("<article>Text<ul><li class=share>Share</ul><p class=ad>Buy</article>Around") == "Text"
