@@ -67,9 +67,25 @@ def fit_dictionaries(df: DataFrame, columns: list[str]) -> DataFrame:
     They are written once to the shared work folder, a folder for each column,
     as every column's join reads its own.
     """
-    ranked, path = rank_within_column(value_counts(df, columns)), fresh_dir(df.sparkSession, "dictionaries")
+    return rank_counts(value_counts(df, columns))
+
+
+def rank_counts(counts: DataFrame) -> DataFrame:
+    """Dictionaries from ``(column_name, value, n)``, such as the merged counts of several tables."""
+    ranked, path = rank_within_column(counts), fresh_dir(counts.sparkSession, "dictionaries")
     ranked.write.partitionBy("column_name").parquet(path)
-    return df.sparkSession.read.schema(ranked.schema).parquet(path).select(*ranked.columns)
+    return counts.sparkSession.read.schema(ranked.schema).parquet(path).select(*ranked.columns)
+
+
+def grouped_value_counts(df: DataFrame, columns: list[str], group: str) -> DataFrame:
+    """``(group, column_name, value, n)``: value counts of every group of rows, in one pass."""
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]))
+    return df.select(group, cells.alias("p")).select(group, "p.*").filter("value is not null").groupBy(group, "column_name", "value").agg(F.count("*").alias("n"))
+
+
+def merged_counts(grouped: DataFrame) -> DataFrame:
+    """The value counts of several groups together."""
+    return grouped.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
 
 
 def dictionary_sizes(dictionaries: DataFrame) -> DataFrame:

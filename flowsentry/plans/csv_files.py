@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsentry.functions.times import utc_day
 from flowsentry.schema import FLOW_FIELDS
 from flowsentry.session import fresh_dir
 from flowsentry.sources import csv_lines, tables
@@ -46,8 +47,7 @@ def ingest_flow_csv(lines: DataFrame, table_path: str) -> DataFrame:
     spark = lines.sparkSession
     loads = tables.read_if_there(spark, f"{table_path}/loads")
     number = 0 if loads is None else (loads.agg(F.max("load")).first()[0] or 0) + 1
-    day = F.date_from_unix_date(F.floor(F.col("stime") / 86400).cast("int"))
-    typed = csv_lines.scan_csv_lines(lines, "wide").withColumn("flow_day", day)
+    typed = csv_lines.scan_csv_lines(lines, "wide").withColumn("flow_day", utc_day("stime"))
     # Rows of one day go to a few tasks, not to a file from every task.
     spread = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(DAY_FILES))
     typed.repartition("flow_day", spread).write.partitionBy("flow_day").parquet(f"{table_path}/flows/load={number}")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions.parse import wide_parse
+from flowsentry.functions.times import utc_day
 from flowsentry.operators import metrics, verdicts
 from flowsentry.schema import BENIGN
 from flowsentry.sources import tables
@@ -108,10 +109,9 @@ def daily_accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     stime, ok = wide_parse("stime", T.LongType())
     dated = pairs.select(
         "model", "actual", "predicted", F.when(ok, stime).alias("t")
-    ).filter(F.col("t").isNotNull())
-    day = F.date_from_unix_date(F.floor(F.col("t") / 86400).cast("int"))
+    ).filter(utc_day("t").isNotNull())
     is_attack = F.col("actual") != BENIGN
-    return dated.groupBy("model", day.alias("day")).agg(
+    return dated.groupBy("model", utc_day("t").alias("day")).agg(
         F.count(F.lit(1)).alias("n_pairs"),
         (F.count(F.when(F.col("actual") == F.col("predicted"), 1)) / F.count(F.lit(1))).alias("accuracy"),
         F.try_divide(

@@ -51,21 +51,33 @@ def run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return stable_dir(spark, "detectors", f"{job}-{_data_key(data_dir)}")
 
 
-def _latest_run(spark: SparkSession, data_dir: str, job: str) -> str | None:
-    """Folder of the job's last finished run."""
-    runs = tables.read_if_there(spark, f"{run_dir(spark, data_dir, job)}/runs")
-    return runs and runs.agg(F.max_by("path", "finished")).first()[0]
+def _flows_version(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever the files of the flow table do; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables.table_path(data_dir, "flow_records"))
+    seen = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return "-".join(str(v) for v in files.agg(F.count("*"), F.sum(seen)).first())
+
+
+def _latest_run(spark: SparkSession, data_dir: str, job: str, version: str | None = None) -> str | None:
+    """Folder of the job's last finished run, of those on flows of ``version`` if given."""
+    runs = tables.read_if_there(spark, f"{run_dir(spark, data_dir, job)}/runs", "path string, finished timestamp, flows string")
+    if runs is None:
+        return None
+    return runs.filter(F.lit(True) if version is None else F.col("flows") == version).agg(F.max_by("path", "finished")).first()[0]
+
+
+def typed_flows(spark: SparkSession, data_dir: str, encoding: str) -> DataFrame:
+    """All flows as an encoding reads them: typed, without rejected records, or (all categorical) as text."""
+    flows = tables.flow_records(spark, data_dir)
+    return wide.parse_flows(flows, "wide") if encoding == enc.MIXED else flows
 
 
 def training_rows(spark: SparkSession, data_dir: str, encoding: str, sample: float | None, quarantine: str | None = None) -> DataFrame:
     """Flows prepared for training: typed (mixed), cleaned target, keyed sample and split."""
-    flows = tables.flow_records(spark, data_dir)
-    if encoding == enc.MIXED:
-        if quarantine:
-            wide.flow_record_rejects(flows).write.mode("overwrite").parquet(quarantine)
-        flows = wide.parse_flows(flows, "wide")
+    if encoding == enc.MIXED and quarantine:
+        wide.flow_record_rejects(tables.flow_records(spark, data_dir)).write.mode("overwrite").parquet(quarantine)
     # Learners pass over these rows many times, so they are dealt evenly over the cluster.
-    return enc.prepare_rows(flows, sample).repartition("flow_id")
+    return enc.prepare_rows(typed_flows(spark, data_dir, encoding), sample).repartition("flow_id")
 
 
 def holdout_metrics(pairs: DataFrame, job: str) -> DataFrame:
@@ -74,16 +86,21 @@ def holdout_metrics(pairs: DataFrame, job: str) -> DataFrame:
     return summary.select("model", F.col("n_pairs").cast("bigint"), "accuracy", "weighted_precision", "weighted_f1", "weighted_fpr")
 
 
-def ensure_trained(spark: SparkSession, data_dir: str, job: str, retrain: bool = False, params: dict | None = None) -> str:
+def ensure_trained(
+    spark: SparkSession, data_dir: str, job: str, retrain: bool = False, params: dict | None = None, current: bool = False, save_as: str | None = None
+) -> str:
     """Train ``job`` unless a finished run exists or ``retrain`` is set; return the run's folder.
 
-    Every run has a folder of its own. It is finished once it is listed under
-    ``runs``, after its bundle, quarantine, holdout predictions and metrics.
+    With ``current``, only a run on the flow table's present files will do. Every run
+    has a folder of its own. It is finished once it is listed under ``runs``, after
+    its bundle, quarantine, holdout predictions and metrics. Runs with ``params`` of
+    their own are listed only under a name of their own, ``save_as``.
     """
     estimator, encoding, sample, scale = TRAINING_SPECS[job]
-    if not retrain and not params and (latest := _latest_run(spark, data_dir, job)):
+    version = _flows_version(spark, data_dir)
+    if not retrain and not params and (latest := _latest_run(spark, data_dir, job, version if current else None)):
         return latest
-    base = fresh_dir(spark, f"detectors/{job}")
+    base = fresh_dir(spark, f"detectors/{save_as or job}")
     # The sampled, typed rows feed the dictionaries, the encoder, the learner
     # and the holdout scoring: parse them once and keep them for the run.
     rows = training_rows(spark, data_dir, encoding, sample, f"{base}/quarantine").persist(StorageLevel.MEMORY_AND_DISK)
@@ -92,10 +109,10 @@ def ensure_trained(spark: SparkSession, data_dir: str, job: str, retrain: bool =
         trained.bundle.save(f"{base}/bundle", overwrite=True)
         training.holdout_predictions(trained).write.mode("overwrite").parquet(f"{base}/holdout")
         holdout = spark.read.parquet(f"{base}/holdout")
-        holdout_metrics(holdout, job).write.mode("overwrite").parquet(f"{base}/holdout_metrics")
-        if not params:
-            finished = spark.range(1).select(F.lit(base).alias("path"), F.current_timestamp().alias("finished"))
-            finished.write.mode("append").parquet(f"{run_dir(spark, data_dir, job)}/runs")
+        holdout_metrics(holdout, save_as or job).write.mode("overwrite").parquet(f"{base}/holdout_metrics")
+        if save_as or not params:
+            finished = spark.range(1).select(F.lit(base).alias("path"), F.current_timestamp().alias("finished"), F.lit(version).alias("flows"))
+            finished.write.mode("append").parquet(f"{run_dir(spark, data_dir, save_as or job)}/runs")
     finally:
         rows.unpersist()
     return base
@@ -235,7 +252,7 @@ def feature_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class priors and feature log-probabilities of naive Bayes on the mixed encoding."""
-    base = ensure_trained(spark, data_dir, "naive_bayes_report")
+    base = ensure_trained(spark, data_dir, "naive_bayes_report", current=True)
     bundle = DetectorBundle.load(spark, f"{base}/bundle")
     model = bundle.pipeline.stages[-1]
     pi = model.pi.toArray().tolist()

@@ -21,6 +21,8 @@ N_FIELDS = len(FLOW_FIELDS)
 # Spark CSV options that keep padding and read empty and "" fields as NULL.
 CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
+    # Inside quotes only a doubled quote is special; a backslash is text.
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
