@@ -1,7 +1,8 @@
 """Detector bundle: encoder, classifier and class names saved and loaded together.
 
 A bundle directory holds
-    pipeline/      PipelineModel: fill, assemble, [scale], classifier(s)
+    pipeline/      PipelineModel: fill, assemble, [scale], classifier
+    trees/         boosted trees of every class (Parquet), for one-vs-rest detectors
     classes/       class_index -> class_value and class_name (Parquet)
     dictionaries/  the training dictionaries as a table (Parquet), joined to index text
     meta/          kind and encoding (JSON)
@@ -18,7 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsentry.operators.encoding import index_features
+from flowsentry.operators.boosting import BoostedTrees, binned, predicted_class
+from flowsentry.operators.encoding import categorical_features, index_features
 from flowsentry.sources.tables import read_if_there
 from flowsentry.schema import BENIGN
 
@@ -37,19 +39,19 @@ class DetectorBundle:
     kind: str = MULTICLASS
     encoding: str = ""
     dictionaries: DataFrame | None = None
-    n_models: int = 0  # per-class models of a one-vs-rest bundle
+    trees: BoostedTrees | None = None  # of a one-vs-rest bundle, whose pipeline has no classifier
 
     def predict(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         """Append ``prediction`` (class index, double) and ``predicted`` (class name).
 
-        Works on batch and streaming DataFrames alike: the one-vs-rest choice
-        is a plain column expression over the per-class scores.
+        Works on batch and streaming DataFrames alike.
         """
-        out = self.pipeline.transform(index_features(df, self.dictionaries, self.encoding))
+        indexed = index_features(df, self.dictionaries, self.encoding)
         if self.kind == ONE_VS_REST:
-            scores = F.array(*[vector_to_array(F.col(f"raw_{i}"))[1] for i in range(self.n_models)])
-            # First position of the largest score: ties go to the smaller index.
-            out = out.withColumn("prediction", (F.array_position(scores, F.array_max(scores)) - 1).cast("double"))
+            bins = binned([f"{c}__idx" for c in categorical_features(self.encoding)])
+            out = indexed.withColumn("prediction", predicted_class(self.trees, bins))
+        else:
+            out = self.pipeline.transform(indexed)
         names = F.array(*[F.lit(n) for n in self.class_names])
         predicted = F.element_at(names, F.col("prediction").cast("int") + 1)
         out = out.withColumn("predicted", predicted)
@@ -71,8 +73,9 @@ class DetectorBundle:
         spark.createDataFrame(rows, "class_index int, class_value string, class_name string").coalesce(1).write.mode(mode).parquet(
             f"{path}/classes"
         )
-        meta = [(self.kind, self.encoding, self.n_models)]
-        spark.createDataFrame(meta, "kind string, encoding string, n_models int").coalesce(1).write.mode(mode).json(
+        if self.trees is not None:
+            self.trees.table(spark).coalesce(1).write.mode(mode).parquet(f"{path}/trees")
+        spark.createDataFrame([(self.kind, self.encoding)], "kind string, encoding string").coalesce(1).write.mode(mode).json(
             f"{path}/meta"
         )
         if self.dictionaries is not None:
@@ -81,9 +84,10 @@ class DetectorBundle:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DetectorBundle":
         """Read a bundle written by :meth:`save`."""
-        meta = spark.read.schema("kind string, encoding string, n_models int").json(f"{path}/meta").first()
+        meta = spark.read.schema("kind string, encoding string").json(f"{path}/meta").first()
         classes = sorted(spark.read.parquet(f"{path}/classes").collect(), key=lambda r: r["class_index"])
         dictionaries = read_if_there(spark, f"{path}/dictionaries")
+        trees = BoostedTrees.of_table(spark.read.parquet(f"{path}/trees")) if meta["kind"] == ONE_VS_REST else None
         return cls(
             pipeline=PipelineModel.load(f"{path}/pipeline"),
             class_values=[r["class_value"] for r in classes],
@@ -91,7 +95,7 @@ class DetectorBundle:
             kind=meta["kind"],
             encoding=meta["encoding"],
             dictionaries=dictionaries,
-            n_models=meta["n_models"] or 0,
+            trees=trees,
         )
 
 

@@ -18,7 +18,6 @@ from pyspark.ml.classification import (
     GBTClassifier,
     MultilayerPerceptronClassifier,
     NaiveBayes,
-    OneVsRest,
     RandomForestClassifier,
 )
 from pyspark.sql import DataFrame
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.functions.labels import binary_truth, class_name
 from flowsentry.operators import encoding as enc
+from flowsentry.operators.boosting import binned, boost
 from flowsentry.operators.bundle import BINARY, MULTICLASS, ONE_VS_REST, DetectorBundle, family_class_names
 from flowsentry.schema import FEATURE_FIELDS, TARGET
 
@@ -43,7 +43,7 @@ class TrainedDetector:
     model: object
 
 
-TREE_LEARNERS = ("decision_tree", "random_forest", "gbt_binary", "gbt_one_vs_rest")
+TREE_LEARNERS = ("decision_tree", "random_forest", "gbt_binary")
 
 
 def drop_unused_bucket(encoded: DataFrame, n_rows: int, column: str = enc.FEATURES_COL) -> DataFrame:
@@ -70,11 +70,25 @@ def _estimator(kind: str, n_classes: int, bins: int, params: dict):
     if kind == "mlp":
         layers = params.pop("layers", None) or [len(FEATURE_FIELDS), 30, 15, n_classes]
         return MultilayerPerceptronClassifier(layers=layers, maxIter=100, blockSize=128, seed=1234, **common).setParams(**params)
-    if kind in ("gbt_binary", "gbt_one_vs_rest"):
+    if kind == "gbt_binary":
         return GBTClassifier(maxIter=100, stepSize=0.1, maxDepth=5, lossType="logistic", maxBins=bins, seed=0, **common).setParams(**params)
     raise ValueError(f"unknown estimator {kind!r}; expected one of {ESTIMATORS}")
 
 
+def _fit_pipeline(assembled: DataFrame, estimator: str, encoding: str, scale: bool, n_classes: int, bins: int, params: dict):
+    """Fit scaling and an MLlib classifier on assembled training rows: ``(pipeline, model)``."""
+    cached = assembled.select(enc.RAW_FEATURES_COL, enc.TARGET_COL).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scaling = enc.fit_scaling(cached, scale)
+        encoded = scaling.transform(cached)
+        if estimator in TREE_LEARNERS:
+            encoded = drop_unused_bucket(encoded, cached.count())
+        model = _estimator(estimator, n_classes, bins, params).fit(encoded)
+    finally:
+        cached.unpersist()
+    return PipelineModel([*enc.feature_stages(encoding), scaling, model]), model
+
+
 def train_detector(
     rows: DataFrame,
     estimator: str,
@@ -115,30 +129,14 @@ def train_detector(
         class_values, class_names = family_class_names(labels)
         n_classes = len(class_values)
 
-    unscaled = enc.assemble(labelled, dictionary_table, encoding).select(enc.RAW_FEATURES_COL, enc.TARGET_COL)
-    cached = unscaled.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        scaling = enc.fit_scaling(cached, scale)
-        stages, encoded = [*enc.feature_stages(encoding), scaling], scaling.transform(cached)
-        if estimator in TREE_LEARNERS:
-            encoded = drop_unused_bucket(encoded, cached.count())
-        est = _estimator(estimator, n_classes, bins, params)
-        if estimator == "gbt_one_vs_rest":
-            ovr = OneVsRest(
-                classifier=est, labelCol=enc.TARGET_COL, featuresCol=enc.FEATURES_COL, parallelism=min(n_classes, 8)
-            ).fit(encoded)
-            models = []
-            for i, m in enumerate(ovr.models):
-                m.setRawPredictionCol(f"raw_{i}").setProbabilityCol(f"prob_{i}").setPredictionCol(f"pred_{i}")
-                models.append(m)
-            pipeline = PipelineModel(stages + models)
-            kind, n_models, model = ONE_VS_REST, len(models), ovr
-        else:
-            model = est.fit(encoded)
-            pipeline = PipelineModel(stages + [model])
-            kind, n_models = (BINARY if binary else MULTICLASS), 0
-    finally:
-        cached.unpersist()
+    trees, kind = None, BINARY if binary else MULTICLASS
+    if estimator == "gbt_one_vs_rest":
+        indexed = enc.index_features(labelled, dictionary_table, encoding)
+        categories = binned([f"{c}__idx" for c in enc.categorical_features(encoding)])
+        model = trees = boost(indexed.select(categories.alias("bins"), F.col(enc.TARGET_COL).alias("target")), n_classes, **params)
+        pipeline, kind = PipelineModel([]), ONE_VS_REST
+    else:
+        pipeline, model = _fit_pipeline(enc.assemble(labelled, dictionary_table, encoding), estimator, encoding, scale, n_classes, bins, params)
     bundle = DetectorBundle(
         pipeline=pipeline,
         class_values=class_values,
@@ -146,7 +144,7 @@ def train_detector(
         kind=kind,
         encoding=encoding,
         dictionaries=dictionary_table,
-        n_models=n_models,
+        trees=trees,
     )
     return TrainedDetector(bundle=bundle, train=train, test=test, dictionaries=dictionary_table, model=model)
 
