@@ -15,10 +15,10 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_if_there(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if the path does not exist; other errors are raised."""
+def read_if_there(spark: SparkSession, path: str, schema: str | None = None, kind: str = "parquet") -> DataFrame | None:
+    """The table at ``path`` (Parquet unless ``kind`` says otherwise), or None if the path does not exist; other errors are raised."""
     try:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).format(kind).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

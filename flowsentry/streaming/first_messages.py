@@ -11,6 +11,8 @@ time they start, so the clock of a restarted job must not run behind.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def _folder(base: str, part: str, epoch_id: int) -> str:
     return f"{base}/{part}/epoch={epoch_id}"
 
 
-def follow_first_messages(events: DataFrame, base: str, tally: bool = False) -> None:
+def follow_first_messages(events: DataFrame, base: str, tally: bool = False, deliver: Callable[[DataFrame, int], None] | None = None) -> None:
     """Take all available messages of a stream into the change log under ``base``.
 
     ``events`` has ``doc_id, partition, offset`` and any other columns. Run again
@@ -41,6 +43,8 @@ def follow_first_messages(events: DataFrame, base: str, tally: bool = False) ->
     repeated after a failure replaces its own rows. With ``tally``, every batch also
     writes the number of messages for each combination of the other columns
     (meant for few combinations): the last batch's numbers plus its changes.
+    ``deliver`` gets each batch's new first messages and the batch's number; an id
+    comes again only if its message replaces one delivered before.
     """
     spark = events.sparkSession
     facts = [c for c in events.columns if c not in ("doc_id", "partition", "offset")]
@@ -60,6 +64,9 @@ def follow_first_messages(events: DataFrame, base: str, tally: bool = False) ->
                 last = before.filter("change = 1").join(replaced, "doc_id").groupBy("doc_id").agg(F.min(F.struct("partition", "offset", *facts)).alias("first"))
                 added = added.unionByName(last.select("doc_id", "first.*", F.lit(-1).alias("change")))
             added.write.mode("overwrite").parquet(_folder(base, "changes", epoch_id))
+            if deliver is not None:
+                written = batch.sparkSession.read.schema(added.schema).parquet(_folder(base, "changes", epoch_id))
+                deliver(written.filter("change = 1").drop("change"), epoch_id)
             if tally:
                 _add_to_tally(batch.sparkSession, base, epoch_id, facts)
         finally:

@@ -1,13 +1,10 @@
-"""Verdict sinks with idempotent, keyed delivery.
+"""Connectors of the verdict sinks and the flow topic.
 
-Every sink writes micro-batches through ``foreachBatch`` keyed by
-``doc_id``: a replayed batch or a redelivered message leaves one document.
-
-* :class:`ParquetDocumentStore` keeps documents as a Parquet table (used for
-  tests and as a landing copy); the id alone makes a replay harmless.
-* :func:`search_index_options` / :func:`document_store_options` give the
-  connector options for an Elasticsearch index and a MongoDB collection,
-  both upserting on the document id; they need the connector packages.
+:func:`search_index_options` and :func:`document_store_options` give the options
+for an Elasticsearch index and a MongoDB collection, both written by document id;
+they need the connector packages. What reaches them is already the first
+message of its id (see ``first_messages``), so a write by id never replaces a
+better document.
 """
 
 from __future__ import annotations
@@ -22,28 +19,6 @@ def first_per_id(batch: DataFrame, id_col: str = "doc_id") -> DataFrame:
     return batch.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-class ParquetDocumentStore:
-    """A document table at ``path``, one document per id.
-
-    Batches are appended as they are, with their messages' coordinates, and
-    a write never reads the store. Readers take the first message of each id
-    (smallest partition, then offset), so replayed batches, redeliveries and
-    further queries into the same store leave one document.
-    """
-
-    def __init__(self, path: str, id_col: str = "doc_id"):
-        self.path = path
-        self.id_col = id_col
-
-    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        """Add the batch's documents."""
-        first_per_id(batch, self.id_col).write.mode("append").parquet(self.path)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The stored documents."""
-        return first_per_id(spark.read.parquet(self.path), self.id_col)
-
-
 def search_index_options(resource: str, nodes: str, id_col: str = "doc_id") -> dict[str, str]:
     """Elasticsearch connector options: upsert each document under its id."""
     return {
@@ -77,36 +52,6 @@ def connector_batch_writer(fmt: str, options: dict[str, str]):
     return write
 
 
-def partition_bulk_writer(client_factory, write_rows, batch_size: int = 1000):
-    """``foreachBatch`` function doing bulk writes with one client per partition.
-
-    ``client_factory()`` opens a client inside each task; ``write_rows(client,
-    rows)`` sends a list of row dicts (for example as bulk upserts keyed by
-    ``doc_id``). The client is closed when the partition is done.
-    """
-
-    def send_partition(rows):
-        client = client_factory()
-        try:
-            buf = []
-            for r in rows:
-                buf.append(r.asDict())
-                if len(buf) >= batch_size:
-                    write_rows(client, buf)
-                    buf = []
-            if buf:
-                write_rows(client, buf)
-        finally:
-            close = getattr(client, "close", None)
-            if close:
-                close()
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        first_per_id(batch).foreachPartition(send_partition)
-
-    return write
-
-
 def publish_to_kafka(messages: DataFrame, brokers: str, topic: str) -> None:
     """Write keyless messages (a ``value`` column) to a Kafka topic from the executors.
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowsentry.operators import messages as msg
 from flowsentry.plans import streams
 from flowsentry.sources import tables
 from flowsentry.streaming import detect
-from flowsentry.streaming.sinks import ParquetDocumentStore
+from flowsentry.streaming.documents import DocumentStore
 from flowsentry.streaming.sources import message_log_stream
 
 
@@ -42,20 +43,23 @@ def test_resume_across_new_files(spark, sf001):
 
 
 def test_document_store_replay_adds_no_copies(spark):
-    path = tempfile.mkdtemp(prefix="docs-") + "/store"
-    store = ParquetDocumentStore(path)
-    batch = spark.createDataFrame(
-        [("d1", 0, 5, "x"), ("d1", 0, 9, "y"), ("d2", 1, 1, "z")], "doc_id string, partition int, offset bigint, v string"
-    )
-    store.write_batch(batch, 0)
-    store.write_batch(batch, 0)
-    store.write_batch(batch, 1)
-    # Another query starts at epoch 0 again; its new documents count, and so does an earlier message that comes late.
-    other = spark.createDataFrame([("d3", 0, 7, "n"), ("d2", 0, 2, "early")], batch.schema)
-    store.write_batch(other, 0)
-    found = store.read(spark).collect()
-    assert len(found) == 3
-    assert {r["doc_id"]: r["v"] for r in found} == {"d1": "x", "d2": "early", "d3": "n"}
+    store, other = (DocumentStore(path, writer) for path in [tempfile.mkdtemp(prefix="docs-") + "/store"] for writer in ("a", "b"))
+    schema = "doc_id string, partition int, offset bigint, v string"
+    batch = spark.createDataFrame([("d1", 0, 5, "x"), ("d2", 1, 1, "z"), *((f"m{i}", 0, i, None) for i in range(3000))], schema)
+    store.write_batch(batch.repartition(5), 0)
+    store.write_batch(batch.repartition(3), 0)
+
+    # A task fails after others have sent their documents: nothing of the batch counts.
+    broken = spark.createDataFrame([(f"b{i}", 0, i, "") for i in range(50)], schema).repartition(5)
+    with pytest.raises(Exception):
+        store.write_batch(broken.withColumn("v", F.when(F.col("doc_id") == "b7", F.raise_error(F.lit("lost"))).otherwise("v")), 1)
+    # Another job starts at batch 0 again; its new documents count, and so does an earlier message that comes late.
+    other.write_batch(spark.createDataFrame([("d3", 0, 7, "n"), ("d2", 0, 2, "early")], schema).coalesce(1), 0)
+    found = {r["doc_id"]: r["v"] for r in store.read(spark, schema).collect()}
+    assert len(found) == 3003 == store.read(spark, schema).count()
+    assert (found["d1"], found["d2"], found["d3"], found["m9"]) == ("x", "early", "n", None)
+    published = spark.read.json(f"{store.path}/batches").select("file").distinct().count()
+    assert published == 4  # three tasks of the repeated batch, one of the other job
 
 
 def test_hourly_counts_equal_batch_count(spark, sf001):
@@ -99,42 +103,6 @@ def test_document_store_holds_first_message_per_id(spark, sf0001):
     assert len(filled) == len(docs) and all(v is not None for r in filled for v in r)
 
 
-def test_partition_bulk_writer_sends_each_document_once(spark):
-    import json
-
-    from flowsentry.streaming.sinks import partition_bulk_writer
-
-    folder = tempfile.mkdtemp(prefix="bulk-")
-
-    class FileClient:
-        """A stand-in document client made up for the test: appends JSON lines to a file."""
-
-        def __init__(self):
-            import uuid
-
-            self.handle = open(os.path.join(folder, f"{uuid.uuid4().hex}.jsonl"), "a")
-
-        def close(self):
-            self.handle.close()
-
-    def factory():
-        return FileClient()
-
-    def write_rows(client, rows):
-        for r in rows:
-            client.handle.write(json.dumps(r) + "\n")
-
-    batch = spark.createDataFrame(
-        [(f"d{i % 50}", i % 4, i, f"v{i}") for i in range(200)], "doc_id string, partition int, offset bigint, v string"
-    ).repartition(5)
-    partition_bulk_writer(factory, write_rows, batch_size=7)(batch, 0)
-    docs = []
-    for name in os.listdir(folder):
-        with open(os.path.join(folder, name)) as fh:
-            docs += [json.loads(line) for line in fh]
-    assert sorted(d["doc_id"] for d in docs) == sorted(f"d{i}" for i in range(50))
-
-
 def test_hourly_counts_survive_a_restart(spark, sf001):
     landing = tempfile.mkdtemp(prefix="landing-")
     base = tempfile.mkdtemp(prefix="hourly-")
