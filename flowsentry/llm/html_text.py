@@ -33,14 +33,22 @@ INLINE = frozenset(
     " sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that are page furniture, and the words in class, id or role that say so of others.
+# Elements that are page furniture, and the names in class, id or role that say so of others.
 FURNITURE = frozenset("nav aside footer form menu dialog button select textarea fieldset".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
     " cookies disqus footer login menu modal nav navbar navigation newsletter notice notification pager pagination popup promo"
     " recommended related replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+# What may stand beside such a word in a longer name: "site-footer" is furniture, "has-sidebar" is not.
+PLACES = frozenset(
+    "area bar block bottom box button buttons container content form global icons inner item items left link links list main page"
+    " panel post posts primary reader right row secondary section site social sticky text top user widget wrap wrapper".split()
+)
+READERS = frozenset("comment comments disqus replies".split())
 MAIN = frozenset(("article", "main"))
+HOLDS_TEXT = 200  # characters that, if they are most of a page, are its text whatever their element is called
+MOST_NESTED = 20
 _LISTS, _TERMS, _CHOICES, _TABLE = ({*names.split()} for names in ("ul ol menu dir", "dl", "select datalist", "table"))
 _SECTIONS = {"thead", "tbody", "tfoot"}
 # Elements whose end tag may be left out: what holds them, and the tags that end them within it.
@@ -53,30 +61,78 @@ OPEN_ENDED = {
     **dict.fromkeys(_SECTIONS, (_TABLE, _SECTIONS)),
 }
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_OPEN = re.compile(r"<[a-zA-Z!?/]")
+_CUT = "\0"
 _UNSEEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 
-def is_furniture(tag: str, attributes: str, inside_main: bool) -> bool:
-    """Whether an element holds page furniture; an article's own header is none."""
+def furniture_names(attributes: str) -> set[str]:
+    """Furniture words among an element's names, each name taken whole."""
+    found: set[str] = set()
+    for name in " ".join("".join(n) for n in _NAMES.findall(attributes)).lower().split():
+        words = {w for w in re.split(r"[^a-z]+", name) if w}
+        known = words & (FURNITURE_WORDS | {"header"})
+        if known and words <= known | PLACES:
+            found |= known
+    return found
+
+
+def is_furniture(tag: str, attributes: str, inside_main: bool) -> str:
+    """"always" or "unless it holds the text" for an element of page furniture, else empty.
+
+    An article's own header is none. Articles named as comments are furniture.
+    """
+    names = furniture_names(attributes) if attributes else set()
+    if names & READERS:
+        return "always"
+    if tag in MAIN or tag in ("html", "head", "body"):
+        return ""
     if tag in FURNITURE or (tag == "header" and not inside_main):
-        return True
-    if tag in MAIN or tag in ("html", "head", "body") or not attributes:
-        return False
-    words = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-    return bool(words & FURNITURE_WORDS or ("header" in words and not inside_main) or _UNSEEN.search(attributes))
+        return "unless it holds the text" if tag in ("form", "header", "fieldset") else "always"
+    if names - {"header"} or ("header" in names and not inside_main):
+        return "unless it holds the text"
+    return "always" if attributes and _UNSEEN.search(attributes) else ""
 
 
 def page_lines(html: str) -> tuple[list[str], list[int], list[bool], list[bool]]:
     """Text of every block outside furniture, its characters outside links, and whether it is in an article
     and whether it is a title.
 
-    A piece of furniture leaves one empty line.
+    A piece of furniture leaves one empty line. An element that holds most of the
+    page's text, or of its articles', is none, though it is named like one.
+    """
+    # No tag is complete behind the last ">", so nothing needs to be searched for there.
+    end = html.rfind(">") + 1
+    seen = HIDDEN.sub(_blanked, html[:end])
+    html = seen[:-1] if seen.endswith(_CUT) else seen + _OPEN.split(html[end:], maxsplit=1)[0]
+    kept: set[int] = set()
+    for turn in range(MOST_NESTED + 1):
+        *lines, skipped, text, articles = _lines_without(html, kept, turn == MOST_NESTED)
+        wrong = {at for at, n, inside in skipped if 2 * inside > articles or (2 * n > text and n >= HOLDS_TEXT)}
+        if not wrong:
+            break
+        kept |= wrong
+    return tuple(lines)
+
+
+def _blanked(hidden: re.Match) -> str:
+    """A space for a hidden element, and a mark where it is never closed and hides all that follows."""
+    whole = hidden[0]
+    closed = whole.endswith("-->") if hidden[1] is None else re.search(r"</[a-zA-Z]+\s*>\Z", whole[-200:])
+    return " " if closed else " " + _CUT
+
+
+def _lines_without(html: str, kept: set[int], keep_all: bool) -> tuple:
+    """The lists of ``page_lines`` with the elements that begin at ``kept`` taken as text.
+
+    Then, for each piece of furniture that may turn out to be text: where it begins, its
+    characters, and those in articles; last the same two numbers for the page.
     """
-    html = HIDDEN.sub(" ", html)
     lines, weights, inside, titles = [], [], [], []
     parts: list[str] = []
     state = {"link": 0, "main": 0, "weight": 0, "title": False}
     skipped, depth = "", 0
+    doubtful, loose, text, articles, nested = [], False, 0, 0, 0
 
     def end_line() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -93,10 +149,22 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool], list[bool]]
         if not state["link"]:
             state["weight"] += len(text.strip())
 
+    def take(between: str) -> None:
+        """Text between tags: add it, or count it for the furniture that holds it."""
+        nonlocal text, articles
+        size = len(between.strip())
+        of_article = size if state["main"] + nested else 0
+        text, articles = text + size, articles + of_article
+        if not depth:
+            add(between)
+        elif loose:
+            doubtful[-1][1] += size
+            doubtful[-1][2] += of_article
+
     at = 0
     for m in TAG.finditer(html):
-        if not depth and m.start() > at:
-            add(html[at : m.start()])
+        if m.start() > at:
+            take(html[at : m.start()])
         at = m.end()
         if not m[2]:
             continue
@@ -112,9 +180,16 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool], list[bool]]
                     depth = 0
             elif tag == skipped:
                 depth += -1 if closing else 1
+            if depth and tag in MAIN:
+                nested = max(0, nested + (-1 if closing else 1))
             if depth or (closing and tag == skipped):
                 continue
-        if not closing and tag not in VOID and is_furniture(tag, m[3], state["main"] > 0):
+        kind = "" if closing or tag in VOID else is_furniture(tag, m[3], state["main"] > 0)
+        loose = kind not in ("", "always")
+        if kind and not (loose and (keep_all or m.start() in kept)):
+            nested = 0
+            if loose:
+                doubtful.append([m.start(), 0, 0])
             if tag not in INLINE:
                 end_line()
                 lines.append("")
@@ -132,16 +207,20 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool], list[bool]]
             state["title"] = tag == "h1" and not closing
             if tag in MAIN:
                 state["main"] = max(0, state["main"] + (-1 if closing else 1))
-    if not depth:
-        add(html[at:])
+    take(html[at:])
     end_line()
-    return lines, weights, inside, titles
+    return lines, weights, inside, titles, doubtful, text, articles
 
 
 def main_text(html: str | None) -> str:
     """The main text of a page, one line for each block; empty if there is none."""
     lines, weights, inside, titles = page_lines(html or "")
     declared = any(inside)
+    around = sum(w for w, there in zip(weights, inside) if not there)
+    if declared and around >= HOLDS_TEXT and around > sum(w for w, there in zip(weights, inside) if there):
+        # The articles are teasers beside the main text.
+        lines, weights = (["" if there else t for t, there in zip(lines, inside)], [0 if there else w for w, there in zip(weights, inside)])
+        inside, declared = [False] * len(lines), False
     # Where a page says which part is its article, all text there counts and none around it.
     weight = np.array([len(t) * there for t, there in zip(lines, inside)] if declared else weights, dtype=np.int64)
     full = np.flatnonzero(weight)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from flowsentry.llm.html_text import extracted, main_text
 
 ARTICLE = """<h1>Title &amp; more</h1><p class="lead">First <b>bold</b>
@@ -47,3 +49,33 @@ def test_end_tags_left_out():
     assert main_text("<table><tr class=ad><td>Buy<table><tr><td>now</table><tr><td class=ad>Buy<td>Cell<tr><td class=ad>Buy</table>Text") == "Cell\nText"
     assert main_text("<datalist><option class=ad>Buy<option>One</datalist>Text") == "One\nText"
     assert main_text("<article>Text<ul><li class=share>Share</ul><p class=ad>Buy</article>Around") == "Text"
+
+
+def test_names_are_taken_whole():
+    text = "A sentence of the article. " * 12
+    for name in ("wrap has-sidebar", "layout no-comments", "header-fixed", "with-footer"):
+        assert main_text(f'<body><div class="{name}"><h1>Title</h1><p>{text}</p></div></body>') == f"Title\n{text.strip()}"
+    assert main_text('<article><h2 class="related-work">Work</h2><p class="notification-history">Past<div class="site-footer">No</div></article>') == "Work\nPast"
+
+
+def test_what_holds_the_text_is_no_furniture():
+    text = "A sentence of the article. " * 12
+    assert main_text(f"<body><form action=/><nav>Menu</nav><h1>Title</h1><p>{text}</p></form></body>") == f"Title\n{text.strip()}"
+    assert main_text('<div class="content sidebar"><form><article>Short</article></form></div><form>Search</form>') == "Short"
+    deep = "<form><div class=banner>" * 400
+    assert main_text(f"{deep}<p>{text}") == text.strip()
+
+
+def test_comments_and_teasers_are_left_out():
+    text = "A sentence of the article. " * 12
+    reader = "<article class=comment>" + "I have much to say. " * 40 + "</article>"
+    assert main_text(f"<article><p>{text}</p></article><section id=comments>{reader}</section>{reader}") == text.strip()
+    cards = "".join(f"<article><h3>Next {i}</h3><p>Read this too.</p></article>" for i in range(3))
+    assert main_text(f"<body><div><h1>Title</h1><p>{text}</p></div><div>{cards}</div></body>") == f"Title\n{text.strip()}"
+
+
+def test_long_broken_pages_take_linear_time():
+    for piece in ("<svg ", "<!--", "<a \"", "<p class='", "</svg ", "<script>", "<b", "&amp"):
+        start = time.process_time()
+        main_text("Text<p>" + piece * (5_000_000 // len(piece)))
+        assert time.process_time() - start < 5, piece
