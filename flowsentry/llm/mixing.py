@@ -1,16 +1,18 @@
 """Mixing the documents of several sources to target weights.
 
 Each source's documents are laid end to end and cut into blocks of a fixed
-number of words. The mix is a row of slots, grouped into output shards. Every
-slot draws a source, so that a shard's counts are a multinomial draw made
-without replacement from the sources' totals: they vary from shard to shard,
-and over all shards each source comes out at its target. A slot's number
-within its source, sent through a pseudorandom permutation of that source's
-blocks, names the block to join.
+number of words. The mix is a row of slots, grouped into output shards. How many
+of a shard's slots each source gets is a multinomial draw; what the draws leave
+over or short of the sources' targets is made up for in the last shards. A slot's
+number within its source, sent through a pseudorandom permutation of that
+source's blocks, names the block to join. A source's last slot takes only as many
+words as its target still needs, so small sources reach theirs too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +25,8 @@ BLOCK_WORDS = 64
 SHARD_SLOTS = 4096
 # Documents of one source are numbered in groups of about this many words.
 GROUP_WORDS = 1_000_000
+# Shards whose counts one task adds up.
+GROUP_SHARDS = 65_536
 
 
 def word_count(text: str | Column) -> Column:
@@ -74,14 +78,6 @@ def permuted(k: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _permuted(k: str, size: str, key: str) -> Column:
-    @F.pandas_udf("long")
-    def send(k: pd.Series, size: pd.Series, key: pd.Series) -> pd.Series:
-        return pd.Series(permuted(k.to_numpy(), size.to_numpy(), key.to_numpy().view(np.uint64)))
-
-    return send(k, size, key)
-
-
 def _placed(docs: DataFrame) -> DataFrame:
     """Adds to each document with words where its first word stands among its source's words.
 
@@ -98,27 +94,66 @@ def _placed(docs: DataFrame) -> DataFrame:
     return rows.alias("r").join(parts.alias("p"), same).select("r.*", (F.col("at") + F.col("ahead")).alias("place"))
 
 
+def _drawn(shares: np.ndarray, total: int, seed: int, spark: SparkSession) -> DataFrame:
+    """For each shard and source with slots there: ``shard, which, count``, and ``begin``, the source's slots in earlier shards."""
+
+    def draw(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for shard in batch["id"]:
+                size = min(SHARD_SLOTS, total - shard * SHARD_SLOTS)
+                count = np.random.default_rng([seed, shard]).multinomial(size, shares)
+                which = np.flatnonzero(count)
+                yield pd.DataFrame({"shard": shard, "which": which, "count": count[which], "place": (np.cumsum(count) - count)[which]})
+
+    drawn = spark.range(-(-total // SHARD_SLOTS)).mapInPandas(draw, "shard long, which int, count long, place long")
+    drawn = drawn.withColumn("part", F.floor(F.col("shard") / GROUP_SHARDS))
+    inside = Window.partitionBy("which", "part").orderBy("shard")
+    parts = drawn.groupBy("which", "part").agg(F.sum("count").alias("slots"))
+    parts = parts.withColumn("ahead", F.sum("slots").over(Window.partitionBy("which").orderBy("part")) - F.col("slots")).drop("slots")
+    drawn = drawn.withColumn("inside", F.sum("count").over(inside) - F.col("count")).join(parts, ["which", "part"])
+    return drawn.select("shard", "which", "count", "place", (F.col("inside") + F.col("ahead")).alias("begin"))
+
+
 def _slots(targets: DataFrame, seed: int) -> DataFrame:
-    """Slots of the mix: ``shard, slot, source, block``."""
-    spark = targets.sparkSession
-    # Sources are few: one row each, with where its share of the drawn numbers begins.
-    order = Window.orderBy(F.col("source").asc_nulls_last())
-    plan = targets.select(
-        "source", F.greatest(F.lit(1), F.ceil(F.col("source_size") / BLOCK_WORDS)).alias("blocks"),
-        F.round(F.col("target") / BLOCK_WORDS).cast("long").alias("slots"),
-    ).filter("slots > 0")
-    plan = plan.withColumn("begin", F.sum("slots").over(order) - F.col("slots"))
-    total = plan.agg(F.sum("slots")).first()[0] or 0
-    slots = spark.range(total).select(
-        F.col("id").alias("slot"), F.lit(total).cast("long").alias("total"), F.lit(seed).cast("long").alias("seed")
-    ).select("slot", _permuted("slot", "total", "seed").alias("draw"))
-    drawn = slots.join(F.broadcast(plan), (F.col("draw") >= F.col("begin")) & (F.col("draw") < F.col("begin") + F.col("slots")))
-    nth = F.col("draw") - F.col("begin")
-    drawn = drawn.select(
-        F.floor(F.col("slot") / SHARD_SLOTS).alias("shard"), "slot", "source", "blocks",
-        (nth % F.col("blocks")).alias("nth"), F.xxhash64("source", F.lit(seed), F.floor(nth / F.col("blocks"))).alias("key"),
-    )
-    return drawn.select("shard", "slot", "source", _permuted("nth", "blocks", "key").alias("block"))
+    """Slots of the mix: ``shard, slot, source, block, take``, with ``take`` words wanted of the block.
+
+    The driver holds one row for each source.
+    """
+    spark, schema = targets.sparkSession, "shard long, slot long, source string, block long, take long"
+    plan = targets.filter("source_size > 0").orderBy(F.col("source").asc_nulls_last()).collect()
+    size, words = (np.array([r[c] for r in plan], dtype=np.float64).round().astype(np.int64) for c in ("source_size", "target"))
+    if not words.sum():
+        return spark.createDataFrame([], schema)
+    names, blocks, (turns, rest) = np.array([r["source"] for r in plan], dtype=object), -(-size // BLOCK_WORDS), np.divmod(words, size)
+    slots = turns * blocks + -(-rest // BLOCK_WORDS)
+    total = int(slots.sum())
+    drawn = stored(_drawn(slots / total, total, seed, spark), "shard-counts")
+    had = {r["which"]: r["n"] for r in drawn.groupBy("which").agg(F.sum("count").alias("n")).collect()}
+    short, shard = [], -(-total // SHARD_SLOTS)
+    for which, wanted in enumerate(slots.tolist()):
+        for begin in range(had.get(which, 0), wanted, SHARD_SLOTS):
+            short.append((shard + len(short), which, min(SHARD_SLOTS, wanted - begin), 0, begin))
+    drawn = drawn.unionByName(spark.createDataFrame(short, drawn.schema))
+
+    def deal(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, len(batch), 256):
+                rows = batch.iloc[i : i + 256]
+                count = rows["count"].to_numpy()
+                which, shard, begin, place = (np.repeat(rows[c].to_numpy(), count) for c in ("which", "shard", "begin", "place"))
+                step = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
+                nth = begin + step
+                turn, k = np.divmod(nth, blocks[which])
+                # A source's last block may be short; it comes last in every turn, so that all before it are full.
+                full = np.maximum(blocks[which] - 1, 1)
+                keys = mix((which.astype(np.uint64) << np.uint64(32)) + turn.astype(np.uint64) + np.uint64(seed))
+                block = np.where(k == blocks[which] - 1, k, permuted(np.minimum(k, full - 1), full, keys))
+                take = np.where(turn == turns[which], np.minimum(BLOCK_WORDS, rest[which] - k * BLOCK_WORDS), BLOCK_WORDS)
+                slot = permuted(place + step, np.full(len(which), SHARD_SLOTS), mix(shard.astype(np.uint64) + np.uint64(seed)))
+                dealt = pd.DataFrame({"shard": shard, "slot": shard * SHARD_SLOTS + slot, "source": names[which], "block": block, "take": take})
+                yield dealt[nth < slots[which]]
+
+    return drawn.mapInPandas(deal, schema)
 
 
 def mix_sources(
@@ -131,7 +166,7 @@ def mix_sources(
     ``start`` on, with the white space before each. ``docs`` needs ``doc_id,
     source, text``; others are ignored. A null source is a source; documents
     without words take no part. Sources reach their targets (``source_targets``)
-    to within a block, and no word is taken more often than ``most`` rounded up. The
+    to within a word, and no word is taken more often than ``most`` rounded up. The
     same documents always give the same mix. An empty table gives no rows.
     """
     sized = docs.select("doc_id", "source", "text", word_count("text").alias("size"))
@@ -154,7 +189,8 @@ def _mixed(sized: DataFrame, targets: DataFrame, seed: int, with_text: bool) ->
         def cut(block: Column) -> Column:
             start = F.greatest(F.lit(0), block * BLOCK_WORDS - F.col("place"))
             end = F.least(F.col("size"), (block + 1) * BLOCK_WORDS - F.col("place"))
-            fields = [block.alias("block"), start.alias("start"), (end - start).alias("words")]
+            before = F.col("place") + start - block * BLOCK_WORDS
+            fields = [block.alias("block"), start.alias("start"), (end - start).alias("whole"), before.alias("before")]
             if words is not None:
                 fields.append(F.array_join(F.slice(words, start.cast("int") + 1, (end - start).cast("int")), "").alias("text"))
             return F.struct(*fields)
@@ -164,15 +200,23 @@ def _mixed(sized: DataFrame, targets: DataFrame, seed: int, with_text: bool) ->
     blocks = F.sequence(first, last)
     if with_text:
         # The words are one lambda variable, so that each text is split once, not once for each block.
-        split = F.array(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)))
+        split = F.array(_spaced_words("text"))
         pieces = F.flatten(F.transform(split, lambda words: F.transform(blocks, piece(words))))
     else:
         pieces = F.transform(blocks, piece(None))
     cut = placed.select("doc_id", F.col("source").alias("of"), F.explode(pieces).alias("piece")).select("doc_id", "of", "piece.*")
     slots = _slots(targets, seed)
-    return slots.join(cut, slots["source"].eqNullSafe(cut["of"]) & (slots["block"] == cut["block"])).select(
-        "shard", "slot", "source", slots["block"], "doc_id", "start", "words", *(["text"] if with_text else [])
-    )
+    joined = slots.join(cut, slots["source"].eqNullSafe(cut["of"]) & (slots["block"] == cut["block"]))
+    joined = joined.withColumn("words", F.least("whole", F.col("take") - F.col("before"))).filter("words > 0")
+    if with_text:
+        some = F.array_join(F.slice(_spaced_words("text"), 1, F.col("words").cast("int")), "")
+        joined = joined.withColumn("text", F.when(F.col("words") < F.col("whole"), some).otherwise(F.col("text")))
+    return joined.select("shard", "slot", "source", slots["block"], "doc_id", "start", "words", *(["text"] if with_text else []))
+
+
+def _spaced_words(text: str) -> Column:
+    """Words of a text, each with the white space before it."""
+    return F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

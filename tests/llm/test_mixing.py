@@ -57,7 +57,7 @@ def test_mix_takes_whole_blocks_in_proportion(spark):
         taken[r.source] += r.words
         used.update((r.doc_id, k) for k in range(r.start, r.start + r.words))
     for source, target in plain_targets(sizes).items():
-        assert abs(taken[source] - target) <= 2 * mixing.BLOCK_WORDS
+        assert abs(taken[source] - target) <= 1
     copies = Counter(r[0] for r in rows)
     assert all(n <= 2 * copies[doc] for (doc, _), n in used.items())
     slots = Counter()
@@ -66,3 +66,17 @@ def test_mix_takes_whole_blocks_in_proportion(spark):
     assert max(slots.values()) == mixing.BLOCK_WORDS
     assert sorted(map(tuple, mix), key=str) == sorted(map(tuple, mixing.mix_sources(docs.repartition(3)).collect()), key=str)
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_small_sources_reach_their_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 16)
+    sizes = {"a": 15, "b": 40, "c": 65, "d": 100, "e": 5000, None: 1}
+    docs = spark.createDataFrame([(i, " x" * n, s) for i, (s, n) in enumerate(sizes.items())], "doc_id long, text string, source string")
+    mix = mixing.mix_sources(docs).collect()
+    taken, of_shard = Counter(), defaultdict(set)
+    for r in mix:
+        taken[r.source] += r.words
+        of_shard[r.shard].add(r.slot)
+        assert r.text == " x" * r.words
+    assert all(abs(taken[s] - target) <= 1 for s, target in plain_targets(sizes).items())
+    assert max(map(len, of_shard.values())) <= 16 and len({slot for slots in of_shard.values() for slot in slots}) == sum(map(len, of_shard.values()))
