@@ -27,7 +27,7 @@ def test_backtest_counts_and_later_weeks(spark, sf0001, tmp_path):
     monday = lambda s: (d := datetime.date(1970, 1, 1) + datetime.timedelta(days=s // 86_400)) - datetime.timedelta(days=d.weekday())
     weeks = Counter(monday(r.stime) for r in rows)
     attacks = Counter(monday(r.stime) for r in rows if (r.attack_cat or "").strip())
-    got = {r.week_start: r for r in experiments.weekly_retrain_backtest(spark, sf0001).collect()}
+    got = {r.week_start: r for r in experiments.weekly_retrain_backtest(spark, sf0001, job="naive_bayes_mixed").collect()}
     assert set(got) == set(sorted(weeks)[1:])
     for week, r in got.items():
         assert (r.n_train, r.n_test, r.n_attacks) == (sum(n for w, n in weeks.items() if w < week), weeks[week], attacks[week])
@@ -35,8 +35,8 @@ def test_backtest_counts_and_later_weeks(spark, sf0001, tmp_path):
     second = sorted(got)[0]
     end = (second - datetime.date(1970, 1, 1)).days * 86_400 + 7 * 86_400
     flows.filter(F.trim("stime").try_cast("long") < end).write.parquet(str(tmp_path / "flow_records.parquet"))
-    (alone,) = experiments.weekly_retrain_backtest(spark, str(tmp_path)).collect()
-    assert tuple(alone[:4]) == tuple(got[second][:4]) and list(alone[4:]) == pytest.approx(list(got[second][4:]), abs=0.02)
+    (alone,) = experiments.weekly_retrain_backtest(spark, str(tmp_path), job="naive_bayes_mixed").collect()
+    assert tuple(alone[:4]) == tuple(got[second][:4]) and list(alone[4:]) == pytest.approx(list(got[second][4:]))
 
 
 def test_importance_follows_from_the_forest(spark, sf0001):
