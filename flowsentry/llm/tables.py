@@ -13,13 +13,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, tidy: bool = False) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
-    Later steps neither repeat the work nor lose it with an executor.
+    Later steps neither repeat the work nor lose it with an executor. With
+    ``tidy``, Spark removes the shuffle files of the work as soon as the table is written.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, "false")
+    conf.set(key, tidy or before)
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(key, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
