@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsentry.functions.parse import parse_fields
 from flowsentry.functions.wire import flow_json
-from flowsentry.operators import prepare, profile, wide
+from flowsentry.operators import prepare, profile, recent, wide
 from flowsentry.sources import csv_lines, tables
 from flowsentry.schema import NUMERIC_FIELDS
 
@@ -112,3 +113,9 @@ def keyed_train_test_split(spark: SparkSession, data_dir: str, train_fraction: f
 def encode_flow_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flow rendered as its wire message (compact JSON, NULL fields left out)."""
     return tables.flow_records(spark, data_dir).select("flow_id", flow_json().alias("json"))
+
+
+def connection_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven counters of recent connections, worked out from the flows themselves."""
+    end, _ = parse_fields("wide", ["ltime"])
+    return recent.connection_counters(tables.flow_records(spark, data_dir).withColumn("ltime", end[0]))
