@@ -12,6 +12,7 @@ work folder, keyed by job and data folder, so jobs that need a detector
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -180,6 +181,24 @@ def train_mlp_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout(spark, data_dir, "mlp_mixed")
 
 
+def detector_jobs() -> list[str]:
+    """Jobs that train a detector of their own, without the report's."""
+    return [job for job in TRAINING_SPECS if job != "naive_bayes_report"]
+
+
+def holdout_metrics_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout quality of every training job on the flows as they are now, one row per job.
+
+    The metrics are those that each job wrote beside its bundle; a job that has not
+    run on these flows runs first.
+    """
+    runs = [(f"train_{job}", ensure_trained(spark, data_dir, job, current=True)) for job in detector_jobs()]
+    tables_of = [spark.read.parquet(f"{path}/holdout_metrics").withColumn("job", F.lit(name)) for name, path in runs]
+    return reduce(DataFrame.unionByName, tables_of).select(
+        "job", F.col("n_pairs").alias("n_test"), "accuracy", "weighted_precision", "weighted_f1", "weighted_fpr"
+    )
+
+
 # ---- encoding reports ------------------------------------------------------
 
 def _mixed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
