@@ -158,6 +158,10 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: int = 13) -> DataFrame:
-    """Documents without benchmark passages, with their columns unchanged."""
+    """Documents without benchmark passages, with their columns unchanged.
+
+    Repeated rows share their fate. Rows without a ``doc_id`` can't be told apart:
+    they stay, and their texts are not searched.
+    """
     found = benchmark_overlaps(docs.filter("doc_id is not null"), benchmark, least).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)

@@ -104,7 +104,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1500) ->
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document: ``doc_id, held_out, score, predicted``.
 
-    A quarter of the documents, fixed by their ids, is held out of training.
+    A quarter of the documents, fixed by their ids, is held out of training. Repeated
+    rows are scored once each; an empty table gives an empty result.
     """
     docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
     model = train_quality(docs, labels.filter(id_remainder("doc_id", 4) != 2))

@@ -185,7 +185,10 @@ def redacted(text: str | Column, rules: Sequence[Rule] = RULES, mark: str = "[se
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """Documents with their secrets replaced, and ``n_chars``, if there is one, counted anew."""
+    """Documents with their secrets replaced, and ``n_chars``, if there is one, counted anew.
+
+    Every row stays, repeated ones too; null texts stay null.
+    """
     clean = docs.withColumn("text", redacted("text"))
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 

@@ -132,7 +132,8 @@ def toxicity(model: ToxicityModel, text: str | Column) -> Column:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document: ``doc_id, held_out, score, predicted``.
 
-    A fifth of the documents, fixed by their ids, is held out of training.
+    A fifth of the documents, fixed by their ids, is held out of training. Repeated
+    rows are scored once each; an empty table gives an empty result.
     """
     docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
     model = train_toxicity(docs, labels.filter(id_remainder("doc_id", 5) != 0))
@@ -144,6 +145,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Documents scoring below ``threshold``, with their columns unchanged."""
+    """Documents scoring below ``threshold``, with their columns unchanged.
+
+    Texts without words stay, and repeated rows share their fate.
+    """
     model = train_toxicity(docs, labels.filter(id_remainder("doc_id", 5) != 0))
     return docs.filter(toxicity(model, "text") < threshold)
