@@ -55,3 +55,23 @@ def test_joined_indexes_equal_string_indexer(spark, sf0001, monkeypatch, encodin
     joined = dicts.apply_dictionaries(rows, enc.fitted_dictionaries(rows, encoding), cats, "__idx")
     assert sorted(joined.select("flow_id", *names).collect()) == sorted(indexer.transform(rows).select("flow_id", *names).collect())
     rows.unpersist()
+
+
+def test_long_dictionaries_share_their_shuffles(spark, monkeypatch):
+    """Repeated rows, NULLs and unseen values keep their indexes, and more long dictionaries don't mean more shuffles."""
+    monkeypatch.setattr(dicts, "TOP_VALUES", 3)
+    names = [f"x{i}" for i in range(6)]
+    seen = spark.createDataFrame([[f"v{(k * (i + 1)) % 11}" for i in range(6)] for k in range(40)], names)
+    table = dicts.fit_dictionaries(seen, names)
+    index = {(r["column_name"], r["value"]): float(r["idx"]) for r in table.collect()}
+    rows = [[f"v{k}" if (k + i) % 4 else None for i in range(6)] for k in range(14)] * 2 + [[None, "v1"] + [None] * 4, ["v1"] + [None] * 5]
+    probe = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in names))
+    applied = dicts.apply_dictionaries(probe, table, names)
+    expected = sorted([index.get((c, v), 11.0) for c, v in zip(names, row)] for row in rows)
+    assert sorted([r[f"{c}_idx"] for c in names] for r in applied.collect()) == expected
+
+    def shuffles(columns: list[str]) -> int:
+        plan = dicts.apply_dictionaries(probe, table, columns)._jdf.queryExecution().executedPlan().toString()
+        return plan.count("Exchange hashpartitioning")
+
+    assert shuffles(names) == shuffles(names[:2])
