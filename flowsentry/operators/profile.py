@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions.labels import class_name, clean_attack_cat
@@ -116,43 +116,40 @@ def approx_feature_quantiles(
 def feature_profile(typed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per field: NULL count, exact distinct count and range rendered as text.
 
-    NULLs and ranges come from one aggregation over the typed columns
-    (numbers compare numerically); distinct counts come from one grouped
-    pass over (field, value) pairs, combined map-side.
+    One pass counts every (field, value) pair, combined map-side; NULLs,
+    distinct values and ranges all come from these counts. Numbers stay numbers
+    until the range is rendered, as writing each one out costs more than counting it.
     """
     columns = columns or FLOW_FIELDS
-    stats = typed.agg(
-        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"nn__{c}") for c in columns],
-        *[F.min(c).cast("string").alias(f"mn__{c}") for c in columns],
-        *[F.max(c).cast("string").alias(f"mx__{c}") for c in columns],
+    kinds = dict(typed.dtypes)
+
+    def pair(c: str) -> Column:
+        whole, real, none = kinds[c] in ("int", "bigint"), kinds[c] == "double", F.lit(None)
+        # 0.0 and -0.0 are equal as numbers, so their texts tell them apart.
+        text = F.when(F.col(c) == 0, F.col(c).cast("string")) if real else none if whole else F.col(c).cast("string")
+        return F.struct(
+            F.lit(columns.index(c)).alias("i"), (F.col(c) if whole else none).cast("bigint").alias("whole"),
+            (F.col(c) if real else none).cast("double").alias("real"), text.cast("string").alias("text"),
+        )
+
+    counts = typed.select(F.inline(F.array(*map(pair, columns)))).groupBy("i", "whole", "real", "text").agg(F.count(F.lit(1)).alias("n"))
+    missing = F.coalesce(F.col("whole").cast("double"), "real", F.when(F.col("text").isNotNull(), 0.0)).isNull()
+    # Numbers first shrink to a row for each field: texts can't be compared in a hash table, and these are few.
+    fields = counts.groupBy("i", "text").agg(
+        F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("n_null"), F.count_if(~missing).alias("n_distinct"),
+        *[f(c).alias(f"{name}_{c}") for name, f in (("min", F.min), ("max", F.max)) for c in ("whole", "real")],
+    ).groupBy("i").agg(
+        F.sum("n_null").alias("n_null"), F.sum("n_distinct").alias("n_distinct"),
+        *[f(f"{name}_{c}").alias(f"{name}_{c}") for name, f in (("min", F.min), ("max", F.max)) for c in ("whole", "real")],
+        F.min("text").alias("min_text"), F.max("text").alias("max_text"),
     )
-    stats_long = stats.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col(f"nn__{c}").alias("n_null"),
-                        F.col(f"mn__{c}").alias("min_value"),
-                        F.col(f"mx__{c}").alias("max_value"),
-                    )
-                    for c in columns
-                ]
-            )
-        ).alias("r")
-    ).select("r.*")
-    pairs = typed.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in columns])
-        ).alias("p")
-    ).select("p.*").filter(F.col("v").isNotNull())
-    distinct = pairs.groupBy("column_name", "v").agg(F.lit(1).alias("one")).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n_distinct")
-    )
-    return stats_long.join(distinct, "column_name", "left").select(
-        "column_name",
-        "n_null",
-        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
-        "min_value",
-        "max_value",
+
+    def rendered(end: str) -> Column:
+        real = F.col(f"{end}_real")
+        return F.coalesce(F.col(f"{end}_whole").cast("string"), F.when(real != 0, real.cast("string")), f"{end}_text").alias(f"{end}_value")
+
+    found = fields.select("i", "n_null", "n_distinct", rendered("min"), rendered("max"))
+    names = typed.sparkSession.createDataFrame(list(enumerate(columns)), "i int, column_name string")
+    return names.join(F.broadcast(found), "i", "left").select(
+        "column_name", F.coalesce("n_null", F.lit(0)).alias("n_null"), F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"), "min_value", "max_value"
     )

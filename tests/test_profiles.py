@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from flowsentry.operators import profile
 from flowsentry.plans import csv_files, flows
 from flowsentry.schema import FLOW_FIELDS, NUMERIC_FIELDS
 from flowsentry.sources import tables
@@ -58,6 +59,20 @@ def test_feature_profile_counts(spark, sf001):
     assert got["sport"]["max_value"] == str(max(r["sport"] for r in typed if r["sport"] is not None))
 
 
+def test_feature_profile_reads_flows_once(spark, sf0001):
+    plan = flows.feature_profile(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
+def test_feature_profile_ranges(spark):
+    """Numbers range as numbers, text by bytes; a field without values has no range."""
+    rows = [(9, -1.5, "b", None), (10, 0.0, "B", None), (None, None, None, None), (9, 2.0, "b", None)]
+    got = profile.feature_profile(spark.createDataFrame(rows, "n bigint, x double, t string, none double"), ["n", "x", "t", "none"])
+    assert sorted(map(tuple, got.collect())) == [
+        ("n", 1, 2, "9", "10"), ("none", 4, 0, None, None), ("t", 1, 2, "B", "b"), ("x", 1, 3, "-1.5", "2.0"),
+    ]
+
+
 def test_csv_file_summary_matches_scans(spark, sf001):
     summary = {r["file_name"]: r for r in csv_files.csv_file_summary(spark, sf001).collect()}
     for profile, fn in [("kept_raw", csv_files.csv_scan_raw), ("kept_int", csv_files.csv_scan_typed_int),
