@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flowsentry.operators import wide
 from flowsentry.operators import encoding as enc
 from flowsentry.operators.bundle import DetectorBundle
 from flowsentry.plans import training
@@ -104,3 +105,13 @@ def test_other_detectors_beat_majority_and_reload_identically(spark, sf0001, job
     assert sum(r["actual"] == r["predicted"] for r in held) / len(held) > majority
     bundle = DetectorBundle.load(spark, f"{base}/bundle")
     assert all(r["predicted"] in set(bundle.class_names) for r in held)
+
+
+def test_rows_and_quarantine_come_from_one_typing(spark, odd, tmp_path):
+    """Training rows are those of the plain read, and every rejected flow is quarantined, in the sample or not."""
+    rows, kept = training.kept_training_rows(spark, odd, enc.MIXED, 0.75, f"{tmp_path}/quarantine")
+    assert rows.exceptAll(training.training_rows(spark, odd, enc.MIXED, 0.75)).isEmpty()
+    assert rows.count() == training.training_rows(spark, odd, enc.MIXED, 0.75).count()
+    rejects = wide.flow_record_rejects(tables.flow_records(spark, odd))
+    assert sorted(spark.read.parquet(f"{tmp_path}/quarantine").collect()) == sorted(rejects.collect())
+    kept.unpersist()
