@@ -115,3 +115,11 @@ def test_rows_and_quarantine_come_from_one_typing(spark, odd, tmp_path):
     rejects = wide.flow_record_rejects(tables.flow_records(spark, odd))
     assert sorted(spark.read.parquet(f"{tmp_path}/quarantine").collect()) == sorted(rejects.collect())
     kept.unpersist()
+
+
+def test_naive_bayes_parameters_need_no_second_read(spark, sf0001, monkeypatch):
+    """The class counts are those that the training run wrote."""
+    training.ensure_trained(spark, sf0001, "naive_bayes_report", current=True)
+    n_train = training.training_rows(spark, sf0001, enc.MIXED, None).filter("part = 'train'").count()
+    monkeypatch.setattr(training, "typed_flows", None)
+    assert sum(r["n_c"] for r in training.naive_bayes_parameters(spark, sf0001).collect()) == n_train
