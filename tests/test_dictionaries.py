@@ -75,3 +75,19 @@ def test_long_dictionaries_share_their_shuffles(spark, monkeypatch):
         return plan.count("Exchange hashpartitioning")
 
     assert shuffles(names) == shuffles(names[:2])
+
+
+def test_streams_get_the_same_indexes(spark, tmp_path, monkeypatch):
+    """A stream joins long dictionaries in its own way, with the same result as a table."""
+    monkeypatch.setattr(dicts, "TOP_VALUES", 3)
+    rows = spark.createDataFrame([(f"v{k % 9}", None if k % 5 == 0 else f"w{k % 7}") for k in range(40)], "x string, y string")
+    rows.write.parquet(f"{tmp_path}/in")
+    table = dicts.fit_dictionaries(rows.filter("x != 'v4'"), ["x", "y"])
+    stream = dicts.apply_dictionaries(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/in"), table, ["x", "y"])
+    query = stream.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start(f"{tmp_path}/out", "parquet")
+    query.awaitTermination()
+
+    def texts(df) -> list[str]:
+        return sorted(map(str, df.collect()))
+
+    assert texts(spark.read.parquet(f"{tmp_path}/out")) == texts(dicts.apply_dictionaries(rows, table, ["x", "y"]))
