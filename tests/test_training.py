@@ -96,7 +96,7 @@ def test_negative_feature_fails_naive_bayes(spark, sf0001):
         trainer.train_detector(rows.filter(F.col("sport") < 0), "naive_bayes", enc.MIXED)
 
 
-@pytest.mark.parametrize("job", ["decision_tree_categorical", "naive_bayes_categorical", "gbt_binary"])
+@pytest.mark.parametrize("job", ["decision_tree_categorical", "random_forest_categorical", "naive_bayes_categorical", "gbt_binary"])
 def test_other_detectors_beat_majority_and_reload_identically(spark, sf0001, job):
     base = training.ensure_trained(spark, sf0001, job)
     held = spark.read.parquet(f"{base}/holdout").collect()
