@@ -55,3 +55,19 @@ def test_the_detector_is_saved_with_its_trees(spark, sf0001, tmp_path):
     again = DetectorBundle.load(spark, str(tmp_path / "bundle")).predict(trained.test, ["flow_id"]).collect()
     assert {r.flow_id: r.predicted for r in again} == {i: p for i, (_, p) in pairs.items()}
     rows.unpersist()
+
+
+def test_numbers_keep_their_order_and_rare_values_a_bin(spark):
+    """A rule on a field that is nearly always 0 is learned, as a threshold, for numbers between those of training too."""
+    rng = np.random.default_rng(7)
+    x = np.where(rng.random((4000, 2)) < 0.9, 0, rng.integers(1, 1000, (4000, 2))).astype(float)
+    rows = spark.createDataFrame([(v.tolist(), float(v[0] > 500)) for v in x], "features array<double>, target double").repartition(3)
+    cuts = boosting.number_cuts(rows, "features", [0, 1])
+    assert all(20 < len(ends) < boosting.BINS for ends in cuts.values())
+    trees = boosting.boost(rows.select(boosting.binned_numbers(F.col("features"), cuts).alias("bins"), "target"), [1], rounds=8, depth=2, cuts=cuts)
+    sets = trees.values[0, :, 0]
+    assert all((int(v) + (int(v) & -int(v))) == 1 << boosting.BINS for v in sets)  # all bins above the first one
+    trees = boosting.BoostedTrees.of_table(trees.table(spark))
+    new = spark.createDataFrame([([v, 3.5],) for v in (0.0, 0.5, 440.5, 560.5, 5000.0)], "features array<double>")
+    found = new.select(boosting.predicted_class(trees, boosting.binned_numbers(F.col("features"), trees.cuts)).alias("p")).collect()
+    assert [r.p for r in found] == [0, 0, 0, 1, 1]
