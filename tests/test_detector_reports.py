@@ -37,3 +37,16 @@ def test_streamed_verdicts_equal_those_in_batch(spark, sf0001, two_jobs):
     messages = streams.message_stable_ids(spark, sf0001).groupBy().sum("n_messages").first()[0]
     assert all(r.n_messages > 0 and r.n_equal == r.n_messages and r.agreement == 1 for r in found)
     assert {r.n_messages for r in found} == {messages}
+
+
+def test_jobs_on_the_same_flows_look_up_categories_once(spark, sf0001, two_jobs, monkeypatch):
+    looked_up, plain = [], training.training.stored_indexes
+    monkeypatch.setattr(training.training, "stored_indexes", lambda *a: looked_up.append(a) or plain(*a))
+    shared: dict = {}
+    runs = [training.ensure_trained(spark, sf0001, name.removeprefix("train_"), retrain=True, shared=shared) for name in two_jobs]
+    assert len(looked_up) == 1
+    rows = training.training_rows(spark, sf0001, "mixed", 0.75).filter("part = 'test'")
+    for run in runs:
+        scored = training.DetectorBundle.load(spark, f"{run}/bundle").predict(rows, ["flow_id"])
+        held = spark.read.parquet(f"{run}/holdout").select("flow_id", "predicted")
+        assert sorted(held.collect()) == sorted(scored.select("flow_id", "predicted").collect())
