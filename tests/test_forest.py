@@ -42,6 +42,25 @@ def test_slices_lose_no_split(numbers, monkeypatch):
     assert np.array_equal(whole.classes(x), sliced.classes(x))
 
 
+def test_blocks_hold_every_value_once(spark):
+    """Rows of few different values take two bytes a value, not eight, and come back unchanged."""
+    x = np.random.default_rng(5).integers(0, 9, (5000, 20)) / 4
+    rows = spark.createDataFrame([(a.tolist(), 1.0) for a in x], "features array<double>, target double").coalesce(1)
+    packed = forest._packed(rows).toPandas()
+    size = sum(len(value) for row in packed.itertuples(index=False) for value in row if isinstance(value, (bytes, bytearray)))
+    assert size < 3 * x.size
+    assert np.array_equal(np.concatenate([block.rows() for block in forest._blocks([packed])]), x)
+
+
+@pytest.mark.parametrize("size", [50, 10**9])
+def test_weights_are_added_up_for_each_key(size):
+    rng = np.random.default_rng(6)
+    keys, weight = rng.integers(0, size, 300).repeat(2), rng.integers(1, 5, 600)
+    want = np.unique(keys)
+    found, total = forest._counted(keys, weight, size)
+    assert np.array_equal(found, want) and total.tolist() == [weight[keys == k].sum() for k in want]
+
+
 def test_counts_dont_grow_with_the_values_of_a_category(spark):
     """A category of 50 million values, of which few occur, needs no table of all of them."""
     big = 50_000_000
