@@ -80,7 +80,8 @@ def _add_to_tally(spark: SparkSession, base: str, epoch_id: int, facts: list[str
     if epoch_id:
         before = spark.read.schema(counts.schema).parquet(_folder(base, "tally", epoch_id - 1))
         counts = counts.unionByName(before).groupBy(*facts).agg(F.sum("n").alias("n"))
-    counts.filter("n > 0").coalesce(1).write.mode("overwrite").parquet(_folder(base, "tally", epoch_id))
+    # Not coalesced: one task would then add up all parts of the shuffle, with memory for each of them.
+    counts.filter("n > 0").repartition(1).write.mode("overwrite").parquet(_folder(base, "tally", epoch_id))
 
 
 def first_messages(spark: SparkSession, base: str) -> DataFrame:

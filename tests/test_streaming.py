@@ -13,6 +13,7 @@ from flowsentry.plans import streams
 from flowsentry.sources import tables
 from flowsentry.streaming import detect
 from flowsentry.streaming.documents import DocumentStore
+from flowsentry.streaming.first_messages import _add_to_tally, state_session
 from flowsentry.streaming.sources import message_log_stream
 
 
@@ -117,3 +118,22 @@ def test_hourly_counts_survive_a_restart(spark, sf001):
     resumed = {(r["window_start"], r["family"]): r["n"] for r in streams.run_hourly_counts(spark, os.path.join(landing, "*"), base).collect()}
     whole = {(r["window_start"], r["family"]): r["n"] for r in streams.hourly_attack_counts_stream(spark, sf001).collect()}
     assert resumed == whole
+
+
+def test_no_task_of_the_tally_adds_up_the_whole_shuffle(spark):
+    """Each part of the shuffle takes memory of its own, so parts are added up by tasks of their own."""
+    base, session = tempfile.mkdtemp(prefix="tally-"), state_session(spark)
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream's batches
+    facts = session.range(1000).select((F.col("id") % 7).alias("family"), F.lit(1).alias("change"))
+    facts.coalesce(1).write.parquet(f"{base}/changes/epoch=0")
+    spark.sparkContext.setJobGroup("tally", "tally")
+    try:
+        _add_to_tally(session, base, 0, ["family"])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("tally") for s in status.getJobInfo(job).stageIds]
+    parts = int(session.conf.get("spark.sql.shuffle.partitions"))
+    assert parts in [status.getStageInfo(s).numTasks for s in stages]
+    written = session.read.parquet(f"{base}/tally/epoch=0")
+    assert {r.family: r.n for r in written.collect()} == {i: 143 if i < 6 else 142 for i in range(7)}
